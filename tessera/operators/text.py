@@ -26,57 +26,95 @@ def book_lines(books: DataFrame) -> DataFrame:
 
 def _last_line_with(lines: Column, markers: tuple[str, ...]) -> Column:
     """0-based index of the last line containing any marker, or -1."""
-    hit = F.transform(lines, lambda line, i: F.when(
-        F.greatest(*[F.contains(line, F.lit(m)) for m in markers]) if len(markers) > 1
-        else F.contains(line, F.lit(markers[0])), i).otherwise(F.lit(-1)))
-    return F.coalesce(F.array_max(hit), F.lit(-1))
+    def hit(line: Column, i: Column) -> Column:
+        test = F.contains(line, F.lit(markers[0]))
+        for m in markers[1:]:
+            test = test | F.contains(line, F.lit(m))
+        return F.when(test, i).otherwise(F.lit(-1))
 
+    return F.coalesce(F.array_max(F.transform(lines, hit)), F.lit(-1))
 
-def strip_boilerplate_expr(text: Column, starts: tuple[str, ...] = START_MARKERS,
-                           stops: tuple[str, ...] = STOP_MARKERS) -> Column:
-    """Keep lines ``s+1 .. e-3`` where ``s``/``e`` are the last start/stop marker lines.
 
-    Without a start marker ``s = 0``; without a stop marker ``e`` is the line count plus 1.
+def strip_boilerplate_cols(df: DataFrame, text_col: str = "text", out_col: str = "text",
+                           starts: tuple[str, ...] = START_MARKERS,
+                           stops: tuple[str, ...] = STOP_MARKERS) -> DataFrame:
+    """Replace ``text_col`` by the lines ``s+1 .. e-3`` of the text.
+
+    ``s``/``e`` are the last lines holding a start/stop marker; without a start marker
+    ``s = 0``, without a stop marker ``e`` is the line count plus 1. The text is split
+    into lines once, in its own projection, and the marker positions are found in one
+    pass over the lines array.
     """
+    others = [c for c in df.columns if c != text_col]
+    staged = df.select(*others, F.col(text_col).isNull().alias("_null"),
+                       tx.lines(F.col(text_col)).alias("_lines"))
+    marked = staged.select(*others, "_null", "_lines",
+                           _last_line_with(F.col("_lines"), starts).alias("_s"),
+                           _last_line_with(F.col("_lines"), stops).alias("_e"))
+    s = F.when(F.col("_s") >= 0, F.col("_s")).otherwise(F.lit(0))
+    e = F.when(F.col("_e") >= 0, F.col("_e")).otherwise(F.size("_lines") + 1)
+    kept = F.slice(F.col("_lines"), s + 2, F.greatest(e - 3 - s, F.lit(0)))
+    out = F.when(F.col("_null"), F.lit(None).cast("string")).otherwise(F.array_join(kept, "\n"))
+    return marked.select(*others, out.alias(out_col))
+
+
+def strip_boilerplate_expr(text: Column) -> Column:
+    """Single-expression form of :func:`strip_boilerplate_cols` for one-off use."""
     ls = tx.lines(text)
-    s_found = _last_line_with(ls, starts)
-    e_found = _last_line_with(ls, stops)
+    s_found = _last_line_with(ls, START_MARKERS)
+    e_found = _last_line_with(ls, STOP_MARKERS)
     s = F.when(s_found >= 0, s_found).otherwise(F.lit(0))
     e = F.when(e_found >= 0, e_found).otherwise(F.size(ls) + 1)
-    length = F.greatest(e - 3 - s, F.lit(0))
-    kept = F.slice(ls, s + 2, length)
+    kept = F.slice(ls, s + 2, F.greatest(e - 3 - s, F.lit(0)))
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(kept, "\n"))
 
 
 def strip_boilerplate(books: DataFrame) -> DataFrame:
-    return books.select("book_id", "filename", strip_boilerplate_expr(F.col("text")).alias("text"))
+    return strip_boilerplate_cols(books.select("book_id", "filename", "text"))
 
 
-def sentence_stats_cols(text: Column) -> list[Column]:
-    """``total_words``: spaces before the last period; ``avg_sentence_size``: that over periods."""
-    periods = tx.count_char(text, ".")
-    after_last = F.substring_index(text, ".", -1)
-    words = F.when(periods > 0, tx.count_char(text, " ") - tx.count_char(after_last, " ")).otherwise(F.lit(0))
-    avg = F.try_divide(words.cast("double"), F.when(periods > 0, periods).cast("double"))
-    return [words.cast("bigint").alias("total_words"), avg.alias("avg_sentence_size")]
+def with_sentence_stats(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``total_words`` (spaces before the last period) and ``avg_sentence_size``."""
+    staged = df.withColumns({
+        "_periods": tx.count_char(F.col(text_col), "."),
+        "_spaces": tx.count_char(F.col(text_col), " "),
+        "_tail_spaces": tx.count_char(F.substring_index(F.col(text_col), ".", -1), " "),
+    })
+    words = F.when(F.col("_periods") > 0, F.col("_spaces") - F.col("_tail_spaces")).otherwise(F.lit(0))
+    return (staged.withColumn("total_words", words.cast("bigint"))
+            .withColumn("avg_sentence_size",
+                        F.try_divide(F.col("total_words").cast("double"),
+                                     F.when(F.col("_periods") > 0, F.col("_periods")).cast("double")))
+            .drop("_periods", "_spaces", "_tail_spaces"))
 
 
 def sentence_stats(books: DataFrame) -> DataFrame:
-    return books.where(F.col("text").isNotNull()).select("book_id", *sentence_stats_cols(F.col("text")))
+    docs = books.where(F.col("text").isNotNull()).select("book_id", "text")
+    return with_sentence_stats(docs).select("book_id", "total_words", "avg_sentence_size")
+
+
+MARKS_ONLY = "[^" + "".join("\\" + m if m in "\\[]^-" else m for m, _ in tx.PUNCTUATION_MARKS) + "]"
 
 
-def punctuation_cols(text: Column) -> list[Column]:
-    """Share of each of the 30 marks among all of them; all 0 when none occurs."""
-    counts = [tx.count_char(text, mark) for mark, _ in tx.PUNCTUATION_MARKS]
-    total = counts[0]
-    for c in counts[1:]:
-        total = total + c
-    return [F.when(total > 0, c.cast("double") / total).otherwise(F.lit(0.0)).alias(name)
-            for c, (_, name) in zip(counts, tx.PUNCTUATION_MARKS)]
+def with_punctuation_shares(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the 30 ``p_*`` shares: each mark's count over the count of all 30; 0 when none.
+
+    The text is first reduced to its counted marks in one regex pass; the 30 counts run
+    over that short string, and the total is computed once before the shares.
+    """
+    marks = df.withColumn("_marks", F.regexp_replace(F.col(text_col), MARKS_ONLY, ""))
+    counts = marks.withColumns({f"_c_{name}": tx.count_char(F.col("_marks"), m)
+                                for m, name in tx.PUNCTUATION_MARKS})
+    with_total = counts.withColumn("_total", F.length("_marks"))
+    shares = {name: F.when(F.col("_total") > 0, F.col(f"_c_{name}").cast("double") / F.col("_total"))
+              .otherwise(F.lit(0.0)) for _, name in tx.PUNCTUATION_MARKS}
+    return (with_total.withColumns(shares)
+            .drop("_marks", "_total", *[f"_c_{name}" for _, name in tx.PUNCTUATION_MARKS]))
 
 
 def punctuation_profile(books: DataFrame) -> DataFrame:
-    return books.where(F.col("text").isNotNull()).select("book_id", *punctuation_cols(F.col("text")))
+    docs = books.where(F.col("text").isNotNull()).select("book_id", "text")
+    return with_punctuation_shares(docs).select("book_id", *[name for _, name in tx.PUNCTUATION_MARKS])
 
 
 def clean_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -92,8 +130,9 @@ def book_sentiment(books: DataFrame, lexicon: DataFrame, key: str = "book_id") -
     ``s = sum v``, ``P = sum(v+1)`` over ``v > 0``, ``N = sum(1-v)`` over ``v < 0``,
     ``Z`` = tokens with ``v = 0``; shares ``P, N, Z / (P+N+Z)``; ``compound = s/sqrt(s^2+15)``.
     A sentence without tokens scores four zeros; a book without sentences gets nulls.
+    Callers pass documents whose text is present.
     """
-    docs = books.where(F.col("text").isNotNull()).select(key, "text")
+    docs = books.select(key, "text")
     sent = docs.select(key, F.posexplode(tx.sentences(F.col("text"))).alias("pos", "sentence"))
     toks = sent.select(key, "pos", F.explode_outer(tx.plain_tokens(F.col("sentence"))).alias("tok"))
     toks = toks.withColumn("token", F.lower("tok"))

@@ -11,14 +11,14 @@ from tessera.operators import text as ops
 from tessera.operators.ratings import dense_index
 from tessera.sources.files import read_lines
 from tessera.sources.sinks import write_delimited, write_pairs, write_table
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, read_text_table
 
 PROFILE_NUMERIC = (["total_words", "avg_sentence_size"] + [name for _, name in tx.PUNCTUATION_MARKS]
                    + ["neg", "neu", "pos", "compound"])
 
 
 def books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "books")
+    return read_text_table(spark, data_dir, "books", "book_id")
 
 
 def _sql_str(s: str) -> str:
@@ -160,7 +160,8 @@ FROM (SELECT book_id, regexp_split_to_array(text, '[^A-Za-z0-9_]+') AS t FROM bo
 
 def book_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentence sentiment per book from the word lexicon."""
-    return ops.book_sentiment(books(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+    docs = books(spark, data_dir).where(F.col("text").isNotNull())
+    return ops.book_sentiment(docs, read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def _sentiment_sql(source: str) -> str:
@@ -207,11 +208,10 @@ BOOK_IDS_SQL = "SELECT book_id, filename, row_number() OVER (ORDER BY filename)
 # --- book_profiles ----------------------------------------------------------------------
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38-column style profile of every book with text (see ``book_profiles``)."""
-    b = books(spark, data_dir).where(F.col("text").isNotNull())
-    clean = b.select("book_id", "filename",
-                     F.regexp_replace(ops.strip_boilerplate_expr(F.col("text")), "[\r\n]+$", "").alias("text"))
-    measures = clean.select("book_id", "filename", *ops.sentence_stats_cols(F.col("text")),
-                            *ops.punctuation_cols(F.col("text")))
+    b = books(spark, data_dir).where(F.col("text").isNotNull()).select("book_id", "filename", "text")
+    clean = (ops.strip_boilerplate_cols(b)
+             .withColumn("text", F.regexp_replace(F.col("text"), "[\r\n]+$", "")))
+    measures = ops.with_punctuation_shares(ops.with_sentence_stats(clean)).drop("text")
     senti = ops.book_sentiment(clean, read_table(spark, data_dir, "sentiment_lexicon"))
     ids = book_ids(spark, data_dir).select("book_id", "id")
     return (measures.join(senti, "book_id").join(ids, "book_id")
