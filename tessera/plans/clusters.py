@@ -15,7 +15,7 @@ from tessera.operators import kmeans
 from tessera.operators import ratings as rops
 from tessera.plans.common import CLEAN_RATINGS_CTE
 from tessera.plans.ratings import current_ratings, liked_movies
-from tessera.session import is_complete, state_dir
+from tessera.session import is_complete, materialize, state_dir
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table, table_path
 
@@ -55,8 +55,11 @@ FROM clean GROUP BY user_id
 
 
 # --- fixed centres ----------------------------------------------------------------------
-def fixed_user_centres(ratings: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
-    """Centre ``j`` = mean user vector over users with ``user_id mod k = j``, in long form."""
+def fixed_user_centres(ratings: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Centre ``j`` = mean user vector over users with ``user_id mod k = j``, in long form.
+
+    Returns the centre entries and the (at most ``k``) ids of centres that have members.
+    """
     group = F.pmod(F.col("user_id"), F.lit(k)).cast("int")
     members = ratings.select("user_id").distinct().groupBy(group.alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -64,19 +67,34 @@ def fixed_user_centres(ratings: DataFrame, k: int) -> tuple[DataFrame, list[int]
         F.sum("rating").alias("s"))
     centres = sums.join(F.broadcast(members), "cluster_id").select(
         "cluster_id", "dim", (F.col("s") / F.col("n")).alias("value"))
-    ids = [r[0] for r in members.select("cluster_id").collect()]
-    return centres, ids
+    return centres, members.select("cluster_id")
 
 
 def rating_entries(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", F.col("movie_id").alias("dim"), F.col("rating").alias("value"))
 
 
+def _item_dim(ratings: DataFrame) -> int:
+    top = ratings.agg(F.max("movie_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def assign_fixed(ratings: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """``(assignments, centres)`` of every user to the nearest fixed centre (mod-k group means)."""
+    centres, present = fixed_user_centres(ratings, k)
+    width = _item_dim(ratings)
+    if kmeans.centres_fit_broadcast(k, width):
+        matrix = kmeans.dense_centres(centres, k, width)
+        ids = [r[0] for r in present.collect()]
+        assigned = kmeans.assign(user_vectors(ratings), matrix, "user_id", "movie_ids", "ratings", ids)
+    else:
+        assigned = kmeans.assign_nearest(rating_entries(ratings), centres, "user_id", "dim", k, present)
+    return assigned, centres
+
+
 def assign_user_clusters(spark: SparkSession, data_dir: str, k: int = 120) -> DataFrame:
     """Nearest fixed centre (mean of users with equal ``user_id mod k``) for every user."""
-    r = current_ratings(spark, data_dir)
-    centres, ids = fixed_user_centres(r, k)
-    return kmeans.assign_nearest(rating_entries(r), centres, "user_id", "dim", ids)
+    return assign_fixed(current_ratings(spark, data_dir), k)[0]
 
 
 FIXED_CENTRES_SQL = f"""
@@ -110,8 +128,7 @@ KMEANS_COST_SQL = f"{FIXED_CENTRES_SQL}\nSELECT 120 AS k, count(*) AS n_users, s
 def centroid_rating_prediction(spark: SparkSession, data_dir: str, k: int = 120) -> DataFrame:
     """Each rating next to the movie's coordinate in the user's assigned centre (non-raters count as 0)."""
     r = current_ratings(spark, data_dir)
-    centres, ids = fixed_user_centres(r, k)
-    assigned = kmeans.assign_nearest(rating_entries(r), centres, "user_id", "dim", ids)
+    assigned, centres = assign_fixed(r, k)
     coord = centres.select("cluster_id", F.col("dim").alias("movie_id"), F.col("value").alias("prediction"))
     return (r.select("user_id", "movie_id", "rating").join(assigned.select("user_id", "cluster_id"), "user_id")
             .join(coord, ["cluster_id", "movie_id"], "left")
@@ -130,46 +147,60 @@ def _cell_path(state: str, fold: int, k: int) -> str:
     return f"{state}/cells/fold={fold:03d}_k={k:04d}"
 
 
-def cv_grid(vectors: DataFrame, entries: DataFrame, folds: DataFrame, id_col: str, ks: Sequence[int],
+def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str, ks: Sequence[int],
             n_folds: int, state: str, starts: int = 10, seed: int = 42, max_iter: int = 10,
             tol: float = 1e-5, parallelism: int | None = None) -> DataFrame:
     """Held-out k-means cost for every (fold, k), each cell saved under ``state``.
 
-    ``vectors`` holds ``(id, features)`` ML vectors, ``entries`` the same vectors as
-    long-form non-zeros, ``folds`` ``(id, fold)`` with null for rows that always train.
-    Finished cells are skipped on a rerun. Vectors are persisted once and reused by
-    every fit.
+    ``vectors`` holds ``(id, features)`` ML vectors, ``arrays`` the same vectors as
+    ``(id, idx, val)`` index and value lists, ``folds`` ``(id, fold)`` with null for rows
+    that always train. Folds run one after another: a fold's training rows are persisted
+    once and all its (k, start) fits run concurrently against them. Finished cells are
+    skipped on a rerun.
     """
     spark = vectors.sparkSession
+    workers = parallelism or spark.sparkContext.defaultParallelism
     tagged = vectors.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
-    tagged_entries = entries.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged_arrays = arrays.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["fold"]: r["n"] for r in tagged.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
     seeds = [seed + s for s in range(starts)]
-
-    def run(cell):
-        fold, k = cell
-        path = _cell_path(state, fold, k)
-        if is_complete(spark, path):
-            return
-        train = tagged.where(F.col("fold").isNull() | (F.col("fold") != fold)).select(id_col, "features")
-        valid = tagged_entries.where(F.col("fold") == fold).select(id_col, "dim", "value")
-        n_valid = counts.get(fold, 0)
-        centres, _ = kmeans.fit_best(train, k, seeds, max_iter, tol, parallelism=1)
-        cf = kmeans.centres_frame(spark, centres)
-        cost = kmeans.assign_nearest(valid, cf, id_col, "dim", range(len(centres))).agg(
-            F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
-        row = [(fold, k, total - n_valid, n_valid, float(cost))]
-        (spark.createDataFrame(row, "fold INT, k INT, n_train BIGINT, n_valid BIGINT, cost DOUBLE")
-         .coalesce(1).write.mode("overwrite").parquet(path))
-
     cells = [(f, k) for f in range(n_folds) for k in ks]
-    workers = parallelism or spark.sparkContext.defaultParallelism
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(run, cells))
+    schema = "fold INT, k INT, n_train BIGINT, n_valid BIGINT, cost DOUBLE"
+
+    for fold in range(n_folds):
+        todo = [k for k in ks if not is_complete(spark, _cell_path(state, fold, k))]
+        if not todo:
+            continue
+        train = (tagged.where(F.col("fold").isNull() | (F.col("fold") != fold)).select(id_col, "features")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        train.count()
+        valid = (tagged_arrays.where(F.col("fold") == fold).select(id_col, "idx", "val")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+
+        def fit(job):
+            k, s = job
+            centres, cost = kmeans.fit_best(train, k, [s], max_iter, tol, parallelism=1)
+            return k, s, cost, centres
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            fits = list(pool.map(fit, [(k, s) for k in todo for s in seeds]))
+
+        def score(k):
+            _, _, _, centres = min((f for f in fits if f[0] == k), key=lambda f: (f[2], f[1]))
+            cost = kmeans.assign(valid, centres, id_col, "idx", "val").agg(
+                F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
+            n_valid = counts.get(fold, 0)
+            (spark.createDataFrame([(fold, k, total - n_valid, n_valid, float(cost))], schema)
+             .coalesce(1).write.mode("overwrite").parquet(_cell_path(state, fold, k)))
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(score, todo))
+        train.unpersist()
+        valid.unpersist()
     tagged.unpersist()
-    tagged_entries.unpersist()
-    return spark.read.parquet(*[_cell_path(state, f, k) for f, k in cells])
+    tagged_arrays.unpersist()
+    return spark.read.schema(schema).parquet(*[_cell_path(state, f, k) for f, k in cells])
 
 
 def _user_inputs(spark: SparkSession, data_dir: str, n_folds: int, seed: int):
@@ -188,7 +219,8 @@ def user_kmeans_cv_grid(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     r, ml, _, folds, width = _user_inputs(spark, data_dir, n_folds, seed)
     state = state_dir(spark, "user_kmeans_grid", table_path(data_dir, "movie_ratings"), tuple(ks), n_folds,
                       starts, seed, width)
-    return cv_grid(ml, rating_entries(r), folds, "user_id", ks, n_folds, state, starts, seed)
+    arrays = user_vectors(r).select("user_id", F.col("movie_ids").alias("idx"), F.col("ratings").alias("val"))
+    return cv_grid(ml, arrays, folds, "user_id", ks, n_folds, state, starts, seed)
 
 
 def user_kmeans_select_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = USER_KS, n_folds: int = 5,
@@ -208,10 +240,13 @@ def user_kmeans_model(spark: SparkSession, data_dir: str, k: int | None = None,
     if k is None:
         k = _best_k(user_kmeans_select_k(spark, data_dir, seed=seed, starts=starts), 120)
     r, ml, split, _, width = _user_inputs(spark, data_dir, 5, seed)
-    train = ml.join(split.where("split = 'train'"), "user_id").select("user_id", "features")
-    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
+    train = (ml.join(split.where("split = 'train'"), "user_id").select("user_id", "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)],
+                                 parallelism=spark.sparkContext.defaultParallelism)
+    train.unpersist()
     cf = kmeans.centres_frame(spark, centres)
-    assigned = kmeans.assign_nearest(rating_entries(r), cf, "user_id", "dim", range(len(centres)))
+    assigned = kmeans.assign(user_vectors(r), centres, "user_id", "movie_ids", "ratings")
     out = assigned.join(split, "user_id").select("user_id", "split", "cluster_id", "sq_dist")
     state = state_dir(spark, "user_kmeans_model", table_path(data_dir, "movie_ratings"), k, seed, starts, width)
     write_table(cf, f"{state}/centres")
@@ -263,6 +298,12 @@ SELECT movie_id, [{", ".join(f"CASE WHEN coalesce(s{i}, 0) = 0 THEN 0.0 ELSE fea
 FROM v, s"""
 
 
+def _dense_arrays(vectors: DataFrame, id_col: str = "movie_id") -> DataFrame:
+    """``(id, idx, val)`` with every position of a fixed-width ``features`` array."""
+    return vectors.select(id_col, F.sequence(F.lit(0), F.size("features") - 1).alias("idx"),
+                          F.col("features").alias("val"))
+
+
 def _movie_inputs(spark: SparkSession, data_dir: str, n_folds: int, seed: int):
     scaled = scale_movie_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ml = scaled.select("movie_id", array_to_vector("features").alias("features"))
@@ -277,8 +318,7 @@ def movie_kmeans_cv_grid(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     scaled, ml, _, folds = _movie_inputs(spark, data_dir, n_folds, seed)
     state = state_dir(spark, "movie_kmeans_grid", table_path(data_dir, "movie_features"), tuple(ks), n_folds,
                       starts, seed)
-    return cv_grid(ml, kmeans.dense_entries(scaled, "movie_id"), folds, "movie_id", ks, n_folds, state,
-                   starts, seed)
+    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed)
 
 
 def movie_kmeans_select_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = MOVIE_KS, n_folds: int = 10,
@@ -293,22 +333,13 @@ def movie_clusters(spark: SparkSession, data_dir: str, k: int | None = None, see
     if k is None:
         k = _best_k(movie_kmeans_select_k(spark, data_dir, seed=seed, starts=starts), 7)
     scaled, ml, split, _ = _movie_inputs(spark, data_dir, 10, seed)
-    train = ml.join(split.where("split = 'train'"), "movie_id").select("movie_id", "features")
-    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
+    train = (ml.join(split.where("split = 'train'"), "movie_id").select("movie_id", "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)],
+                                 parallelism=spark.sparkContext.defaultParallelism)
+    train.unpersist()
     cf = kmeans.centres_frame(spark, centres)
-    entries = kmeans.dense_entries(scaled, "movie_id")
-    assigned = kmeans.assign_nearest(entries, cf, "movie_id", "dim", range(len(centres)))
-    # movies whose scaled vector is all zeros have no entries: their distance is |c|^2
-    zero = scaled.join(entries.select("movie_id").distinct(), "movie_id", "left_anti").select("movie_id")
-    norms = cf.groupBy("cluster_id").agg(F.sum(F.col("value") * F.col("value")).alias("sq_dist"))
-    all_ids = spark.createDataFrame([(j,) for j in range(len(centres))], "cluster_id INT")
-    nearest_zero = (all_ids.join(norms, "cluster_id", "left")
-                    .select("cluster_id", F.coalesce("sq_dist", F.lit(0.0)).alias("sq_dist"))
-                    .orderBy("sq_dist", "cluster_id").limit(1).collect())
-    if nearest_zero:
-        j0, d0 = nearest_zero[0]
-        assigned = assigned.unionByName(zero.select("movie_id", F.lit(j0).cast("int").alias("cluster_id"),
-                                                    F.lit(float(d0)).alias("sq_dist")))
+    assigned = kmeans.assign(_dense_arrays(scaled), centres, "movie_id", "idx", "val")
     out = assigned.join(split, "movie_id").select("movie_id", "split", "cluster_id", "sq_dist")
     state = state_dir(spark, "movie_clusters", table_path(data_dir, "movie_features"), k, seed, starts)
     write_table(cf, f"{state}/centres")

@@ -80,3 +80,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def env_int(name: str, default: int) -> int:
     value = os.environ.get(name)
     return int(value) if value else default
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a job reads the same intermediate table in several actions; the copy lives
+    in the shared checkpoint folder, so a lost executor does not force recomputation from
+    the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -29,7 +29,7 @@ def test_matches_sql(spark, sf_dir, compare, name, query, sql):
 def test_assign_worked_case(spark):
     pts = spark.createDataFrame([(i, 0, float(v)) for i, v in enumerate([0, 2, 10, 14])], "id BIGINT, dim BIGINT, value DOUBLE")
     cen = spark.createDataFrame([(0, 0, 1.0), (1, 0, 12.0)], "cluster_id INT, dim BIGINT, value DOUBLE")
-    got = kmeans.assign_nearest(pts.where("value != 0"), cen, "id", "dim", [0, 1]).orderBy("id").collect()
+    got = kmeans.assign_nearest(pts.where("value != 0"), cen, "id", "dim", 2).orderBy("id").collect()
     # point 0 has no non-zero entries; its distance is |c|^2 and is handled by callers
     assert [(r.id, r.cluster_id) for r in got] == [(1, 0), (2, 1), (3, 1)]
     assert sum(r.sq_dist for r in got) == pytest.approx(1 + 4 + 4)
@@ -38,7 +38,8 @@ def test_assign_worked_case(spark):
 def test_assign_ties_go_to_lower_cluster(spark):
     pts = spark.createDataFrame([(1, 0, 5.0)], "id BIGINT, dim BIGINT, value DOUBLE")
     cen = spark.createDataFrame([(3, 0, 4.0), (2, 0, 6.0)], "cluster_id INT, dim BIGINT, value DOUBLE")
-    assert kmeans.assign_nearest(pts, cen, "id", "dim").first().cluster_id == 2
+    present = spark.createDataFrame([(2,), (3,)], "cluster_id INT")
+    assert kmeans.assign_nearest(pts, cen, "id", "dim", 4, present).first().cluster_id == 2
 
 
 def test_fit_recovers_separated_groups(spark):
@@ -49,14 +50,14 @@ def test_fit_recovers_separated_groups(spark):
     centres, cost = kmeans.fit_best(df, 2, [1, 2, 3])
     assert sorted(round(float(c[0])) for c in centres) == [0, 10]
     entries = spark.createDataFrame([(i, d, v) for i, f in rows for d, v in enumerate(f)], "id BIGINT, dim BIGINT, value DOUBLE")
-    total = kmeans.assign_nearest(entries, kmeans.centres_frame(spark, centres), "id", "dim").agg(F.sum("sq_dist")).first()[0]
+    total = kmeans.assign_nearest(entries, kmeans.centres_frame(spark, centres), "id", "dim", len(centres)).agg(F.sum("sq_dist")).first()[0]
     assert total == pytest.approx(cost, rel=1e-6)
 
 
 def test_small_grid_laws_and_restart(spark, sf_dir):
     scaled, ml, split, folds = plans._movie_inputs(spark, sf_dir, 3, 42)
     state = state_dir(spark, "test_grid", sf_dir)
-    grid = plans.cv_grid(ml, kmeans.dense_entries(scaled, "movie_id"), folds, "movie_id", [2, 3], 3, state, starts=2)
+    grid = plans.cv_grid(ml, plans._dense_arrays(scaled), folds, "movie_id", [2, 3], 3, state, starts=2)
     rows = grid.collect()
     n_train_users = split.where("split = 'train'").count()
     leftovers = folds.where(F.col("fold").isNull()).count()
@@ -65,7 +66,7 @@ def test_small_grid_laws_and_restart(spark, sf_dir):
         assert r.cost >= 0
         assert r.n_train + r.n_valid == n_train_users
     assert sum(r.n_valid for r in rows if r.k == 2) + leftovers == n_train_users
-    again = plans.cv_grid(ml, kmeans.dense_entries(scaled, "movie_id"), folds, "movie_id", [2, 3], 3, state, starts=2)
+    again = plans.cv_grid(ml, plans._dense_arrays(scaled), folds, "movie_id", [2, 3], 3, state, starts=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     curve = kmeans.select_k(grid, 3).collect()
     assert sum(r.is_best for r in curve) == 1
@@ -104,3 +105,21 @@ def test_tfidf_clusters_nearest_own_mean(spark, sf_dir):
         own = ((x[i] - means[lab[b]]) ** 2).sum()
         for c, mu in means.items():
             assert own <= ((x[i] - mu) ** 2).sum() * (1 + 1e-6) + 1e-9
+
+
+def test_matrix_and_join_paths_agree(spark, sf_dir):
+    from tessera.plans.ratings import current_ratings
+
+    r = current_ratings(spark, sf_dir)
+    centres, present = plans.fixed_user_centres(r, 7)
+    width = plans._item_dim(r)
+    matrix = kmeans.dense_centres(centres, 7, width)
+    ids = [x[0] for x in present.collect()]
+    fast = {x.user_id: (x.cluster_id, x.sq_dist) for x in
+            kmeans.assign_with_matrix(plans.user_vectors(r), matrix, "user_id", "movie_ids", "ratings", ids).collect()}
+    slow = {x.user_id: (x.cluster_id, x.sq_dist) for x in
+            kmeans.assign_nearest(plans.rating_entries(r), centres, "user_id", "dim", 7, present).collect()}
+    assert fast.keys() == slow.keys()
+    for u in fast:
+        assert fast[u][0] == slow[u][0]
+        assert fast[u][1] == pytest.approx(slow[u][1], rel=1e-9, abs=1e-9)
