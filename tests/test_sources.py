@@ -59,7 +59,7 @@ def test_read_feature_table_safe_names(spark):
     folder = _folder()
     _write(f"{folder}/profiles.txt", b"book_name|p_!|p_,|a b|a-b\nx.txt|0.5|0.25|1|2\n")
     df = files.read_feature_table(spark, f"{folder}/profiles.txt")
-    assert df.columns == ["book_name", "p_excl", "p_comma", "a_b", "a_minusb"]
+    assert df.columns == ["book_name", "p_excl", "p_comma", "a_b", "aminusb"]
     assert df.count() == 1
 
 
