@@ -41,14 +41,13 @@ def clean_ratings(log: DataFrame, low: float = 0.5, high: float = 5.0,
     """One current rating per (user, movie): the valid line with the highest ``seq`` wins.
 
     Replays need no separate pass: copies share ``seq`` and values, so the arg-max over
-    ``seq`` already counts them once. ``max(struct(seq, ...))`` is a plain aggregate, so
-    it is computed partially before the shuffle on the pair key.
+    ``seq`` already counts them once. ``max_by`` keeps fixed-width buffers, so Spark plans
+    a hash aggregation that runs partially before the shuffle on the pair key.
     """
     valid = log.where(fields_present() & in_range(F.col("rating"), low, high, low_inclusive))
-    latest = (valid.groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("seq", "rating", "ts")).alias("_last")))
-    return latest.select("user_id", "movie_id", F.col("_last.rating").alias("rating"),
-                         F.col("_last.ts").alias("ts"), F.col("_last.seq").alias("seq"))
+    return (valid.groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", "seq").alias("rating"), F.max_by("ts", "seq").alias("ts"),
+                 F.max("seq").alias("seq")))
 
 
 def positive_ratings(log: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def start_rating_upsert(lines: DataFrame, out: str, checkpoint: str) -> list[Str
     """
     valid = lines.where(rops.fields_present() & rops.in_range(F.col("rating")))
     current = (valid.groupBy("user_id", "movie_id")
-               .agg(F.max(F.struct("seq", "rating", "ts")).alias("_last"))
-               .select("user_id", "movie_id", "_last.rating", "_last.ts", "_last.seq"))
+               .agg(F.max_by("rating", "seq").alias("rating"), F.max_by("ts", "seq").alias("ts"),
+                    F.max("seq").alias("seq")))
     q1 = (current.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/current"))
           .option("checkpointLocation", f"{checkpoint}/current").trigger(availableNow=True).start())
     validated = rops.validate_lines(lines)  # stateless per line; dedup follows
