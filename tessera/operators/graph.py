@@ -11,7 +11,7 @@ to the shared checkpoint folder so a stopped run resumes from its last finished
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ratings import dense_index
@@ -106,8 +106,10 @@ def pagerank(nodes: DataFrame, matrix: DataFrame, state: str, iterations: int =
 
     Every iteration's ranks are written to ``state`` (a folder in the shared checkpoint
     location); a rerun with the same ``state`` continues from the last finished iteration.
-    With ``tol`` the loop stops once the L1 change falls below it. Returns the final rank
-    table ``(id, rank)`` and the number of iterations run.
+    With ``tol`` the loop stops once the L1 change falls below it. Each iteration is one
+    job: the rank held by dangling nodes and the L1 change are observed while the new
+    ranks are written, so no separate pass over the ranks is needed. Returns the final
+    rank table ``(id, rank)`` and the number of iterations run.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -115,43 +117,45 @@ def pagerank(nodes: DataFrame, matrix: DataFrame, state: str, iterations: int =
         return nodes.select("id", F.lit(0.0).alias("rank")), 0
     parts = partitions or spark.sparkContext.defaultParallelism
     m = matrix.select("row_id", "col_id", "value").repartition(parts, "col_id").persist(StorageLevel.MEMORY_AND_DISK)
-    sources = m.select(F.col("col_id").alias("id")).distinct()
-    flagged = (nodes.select("id").join(sources.withColumn("has_out", F.lit(True)), "id", "left")
-               .select("id", F.col("has_out").isNull().alias("dangling"))
-               .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
+    sources = m.select(F.col("col_id").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    flagged = (nodes.select("id").join(sources, "id", "left")
+               .select("id", F.col("has_out").isNull().alias("dangling")))
     base = (1.0 - damping) / n
 
+    def mass(ranks: DataFrame) -> float:
+        return float(ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
+
     start = _last_complete(spark, state, iterations if tol is None else 100000)
     if start == 0:
-        ranks = flagged.select("id", F.lit(1.0 / n).alias("rank"))
+        ranks = flagged.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
+        dangling_mass = mass(ranks)
     else:
         ranks = spark.read.parquet(_iteration_path(state, start))
+        dangling_mass = mass(ranks)
+        if tol is not None and start >= 2:
+            before = spark.read.parquet(_iteration_path(state, start - 1)).select("id", F.col("rank").alias("old"))
+            change = ranks.join(before, "id").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if change is not None and change < tol:
+                iterations = start
     done = start
-    if tol is not None and start >= 2:
-        before = spark.read.parquet(_iteration_path(state, start - 1)).withColumnRenamed("rank", "old")
-        change = ranks.join(before, "id").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        if change is not None and change < tol:
-            iterations = start
     while done < iterations:
-        dangling_mass = (ranks.join(flagged.where("dangling"), "id")
-                         .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
-        contrib = (m.join(ranks.withColumnRenamed("id", "col_id"), "col_id")
+        contrib = (m.join(ranks.select(F.col("id").alias("col_id"), "rank"), "col_id")
                    .groupBy("row_id").agg(F.sum(F.col("value") * F.col("rank")).alias("c")))
-        new = (flagged.join(contrib.withColumnRenamed("row_id", "id"), "id", "left")
-               .select("id", (F.lit(base) + F.lit(damping) *
-                              (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")))
+        new = (ranks.select("id", F.col("rank").alias("old"), "dangling")
+               .join(contrib.withColumnRenamed("row_id", "id"), "id", "left")
+               .select("id", "dangling", "old",
+                       (F.lit(base) + F.lit(damping) *
+                        (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")))
+        seen = Observation(f"pagerank_{done + 1}")
         path = _iteration_path(state, done + 1)
-        new.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
+        (new.observe(seen, F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
+                     F.coalesce(F.sum(F.abs(F.col("rank") - F.col("old"))), F.lit(0.0)).alias("change"))
+         .select("id", "rank", "dangling").write.mode("overwrite").parquet(path))
+        metrics = seen.get
+        dangling_mass = float(metrics["mass"])
+        ranks = spark.read.parquet(path)
         done += 1
-        if tol is not None:
-            change = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            ranks = new
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new
+        if tol is not None and float(metrics["change"]) < tol:
+            break
     m.unpersist()
-    flagged.unpersist()
-    return ranks, done
+    return ranks.select("id", "rank"), done

@@ -77,3 +77,27 @@ def test_matvec_worked_case(spark):
     assert got == pytest.approx({"0": 0.8, "1": 0.2, "2": 0.0})
     back = matvec.parse_lines(matvec.vector_lines(matvec.matvec(matvec.cells(p), matvec.vector(p))).select("line"))
     assert back.where("kind = 'vector'").count() == 3
+
+
+def test_pagerank_resumes_from_last_iteration(spark, sf_dir):
+    nodes, matrix = wiki.matrix_parts(spark, sf_dir)
+    state = tempfile.mkdtemp()
+    _, first = graph.pagerank(nodes, matrix, state, iterations=3)
+    resumed, done = graph.pagerank(nodes, matrix, state, iterations=5)
+    fresh, _ = graph.pagerank(nodes, matrix, tempfile.mkdtemp(), iterations=5)
+    assert (first, done) == (3, 5)
+    a = {r.id: r.rank for r in resumed.collect()}
+    b = {r.id: r.rank for r in fresh.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[i] == pytest.approx(b[i], rel=1e-12) for i in a)
+
+
+def test_power_iterations_resume(spark, sf_dir):
+    p = mplans.parsed(spark, sf_dir)
+    state = tempfile.mkdtemp()
+    matvec.power_iterations(matvec.cells(p), matvec.vector(p), 2, state)
+    resumed = {r.id: r.value for r in matvec.power_iterations(matvec.cells(p), matvec.vector(p), 4, state).collect()}
+    fresh = {r.id: r.value for r in
+             matvec.power_iterations(matvec.cells(p), matvec.vector(p), 4, tempfile.mkdtemp()).collect()}
+    assert resumed.keys() == fresh.keys()
+    assert all(resumed[i] == pytest.approx(fresh[i], rel=1e-12, abs=1e-300) for i in resumed)
