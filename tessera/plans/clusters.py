@@ -15,7 +15,7 @@ from tessera.operators import kmeans
 from tessera.operators import ratings as rops
 from tessera.plans.common import CLEAN_RATINGS_CTE
 from tessera.plans.ratings import current_ratings, liked_movies
-from tessera.session import is_complete, materialize, state_dir
+from tessera.session import is_complete, local_frame, state_dir
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table, table_path
 
@@ -191,7 +191,7 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
             cost = kmeans.assign(valid, centres, id_col, "idx", "val").agg(
                 F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
             n_valid = counts.get(fold, 0)
-            (spark.createDataFrame([(fold, k, total - n_valid, n_valid, float(cost))], schema)
+            (local_frame(spark, [(fold, k, total - n_valid, n_valid, float(cost))], schema)
              .coalesce(1).write.mode("overwrite").parquet(_cell_path(state, fold, k)))
 
         with ThreadPoolExecutor(max_workers=workers) as pool:

@@ -11,13 +11,14 @@ from tessera.operators import ratings as ops
 from tessera.plans.common import ACCEPTED_LINES_CTE, CLEAN_RATINGS_CTE
 from tessera.session import checkpoint_root
 from tessera.sources.sinks import write_table
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 DAY = 86400
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movie_ratings")
+    """The delivered rating log, spread over the task slots when the files give fewer splits."""
+    return spread(read_table(spark, data_dir, "movie_ratings"), "seq")
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,19 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_frame(spark: SparkSession, rows: list[tuple], schema: str):
+    """A small parameter table (target ids, k values, centres) built through Arrow.
+
+    Going through pandas and Arrow keeps the conversion in the JVM, so no Python worker
+    is started just to deserialise a handful of rows.
+    """
+    import pandas as pd
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    names = [f.name for f in struct.fields]
+    if not rows:
+        return spark.createDataFrame([], struct)
+    return spark.createDataFrame(pd.DataFrame.from_records(rows, columns=names), schema=struct)
