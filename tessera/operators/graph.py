@@ -40,19 +40,30 @@ def parse_pages(records: DataFrame, key: str = "file_id") -> DataFrame:
                        F.regexp_extract(xml, BODY_PATTERN, 1).alias("body"))
 
 
-def extract_links(pages: DataFrame, key: str = "file_id") -> DataFrame:
-    """One row per ``[[target]]`` in a body: file and image links are dropped, labels cut.
+def page_link_lists(pages: DataFrame, key: str = "file_id") -> DataFrame:
+    """Each page's title and its normalised link targets in body order: ``(key, pos, src, links)``.
 
     Targets starting with ``file:`` or containing ``category:`` (case-sensitive) are
-    dropped; the rest are cut at the first ``|`` and spaces become underscores.
+    dropped; the rest are cut at the first ``|`` and spaces become underscores. Bodies
+    are not carried further, so this compact table is cheap to keep for several uses.
     """
     found = F.regexp_extract_all(F.col("body"), F.lit(LINK_PATTERN), 1)
     kept = F.filter(found, lambda x: ~(x.startswith("file:") | F.contains(x, F.lit("category:"))))
     norm = F.transform(kept, lambda x: F.translate(F.substring_index(x, "|", 1), " ", "_"))
-    return (pages.select(key, "pos", F.col("title").alias("src"), F.posexplode(norm).alias("idx", "dst"))
+    return pages.select(key, "pos", F.col("title").alias("src"), norm.alias("links"))
+
+
+def explode_links(lists: DataFrame, key: str = "file_id") -> DataFrame:
+    """One row per link occurrence: ``(key, pos, idx, src, dst)``."""
+    return (lists.select(key, "pos", "src", F.posexplode("links").alias("idx", "dst"))
             .select(key, "pos", F.col("idx").cast("int"), "src", "dst"))
 
 
+def extract_links(pages: DataFrame, key: str = "file_id") -> DataFrame:
+    """One row per ``[[target]]`` in a body: file and category links are dropped, labels cut."""
+    return explode_links(page_link_lists(pages, key), key)
+
+
 def with_out_degree(links: DataFrame) -> DataFrame:
     """Each link with its source's link count (duplicates included).
 
@@ -63,9 +74,9 @@ def with_out_degree(links: DataFrame) -> DataFrame:
     return links.join(degree, "src").select(*links.columns, "out_degree")
 
 
-def node_ids(pages: DataFrame) -> DataFrame:
+def node_ids(pages: DataFrame, title_col: str = "title") -> DataFrame:
     """Distinct non-empty titles numbered 0..n-1 in code-point order: ``(id, title)``."""
-    titles = pages.select("title").where(F.col("title") != "").distinct()
+    titles = pages.select(F.col(title_col).alias("title")).where(F.col("title") != "").distinct()
     return dense_index(titles, "title", "id").select("id", "title")
 
 

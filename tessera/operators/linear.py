@@ -53,16 +53,26 @@ def fit_reader_models(rows: DataFrame, numeric_names: Sequence[str]) -> DataFram
     return rows.groupBy("reader_id").applyInPandas(fit, WEIGHT_SCHEMA)
 
 
-def predict(weights: DataFrame, item_features: DataFrame) -> DataFrame:
+def predict(weights: DataFrame, item_features: DataFrame, salts: int | None = None) -> DataFrame:
     """``intercept + sum(weight * value)`` for every (reader, item).
 
     ``item_features`` is long form ``(book_id, feature, value)`` and lists every numeric
     feature of every item (zeros included), so each reader meets each item through the
     shared numeric features; indicator features add only where an item carries them.
+
+    Every reader has a weight for each numeric feature, so a plain join on the feature
+    name would send all readers x items of one feature to one task. The join key is
+    salted instead: readers are spread over ``salts`` buckets and the item side is
+    replicated once per bucket, which spreads each feature's work over many tasks
+    without changing the result.
     """
-    w = weights.where(F.col("feature") != INTERCEPT)
+    spark = weights.sparkSession
+    n_salts = int(salts or spark.sparkContext.defaultParallelism)
+    w = (weights.where(F.col("feature") != INTERCEPT)
+         .withColumn("_salt", F.pmod(F.xxhash64("reader_id"), F.lit(n_salts)).cast("int")))
     b = weights.where(F.col("feature") == INTERCEPT).select("reader_id", F.col("weight").alias("b"))
-    dots = (w.join(item_features, "feature")
+    items = item_features.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    dots = (w.join(items, ["feature", "_salt"])
             .groupBy("reader_id", "book_id").agg(F.sum(F.col("weight") * F.col("value")).alias("dot")))
     return (dots.join(b, "reader_id")
             .select("reader_id", "book_id", (F.col("b") + F.col("dot")).alias("prediction")))

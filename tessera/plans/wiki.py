@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,9 +130,14 @@ SELECT (SELECT count(*) FROM ({RECORDS_SQL})) AS n_records, count(*) AS n_pages,
 
 
 def matrix_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ps = pages(spark, data_dir)
-    nodes = graph.node_ids(ps)
-    edges = graph.known_edges(graph.extract_links(ps), nodes)
+    """Node ids and the transition matrix, from one parse of the dumps.
+
+    Titles and link lists are extracted once and kept (bodies dropped), since both the
+    node numbering and the edge list read them.
+    """
+    lists = graph.page_link_lists(pages(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = graph.node_ids(lists, "src")
+    edges = graph.known_edges(graph.explode_links(lists), nodes)
     return nodes, graph.transition_matrix(edges)
 
 
