@@ -40,8 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and resumable job state.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh private folder, so
-    tests and single-machine runs work; a cluster session must name a shared folder.
+    directory). Only a local-mode session without one falls back to a fixed folder under
+    the machine's temporary directory, so single-machine runs work and later sessions on
+    the same machine can resume saved state; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,7 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        folder = os.path.join(tempfile.gettempdir(), "tessera-checkpoints")
+        os.makedirs(folder, exist_ok=True)
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
