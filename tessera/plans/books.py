@@ -10,7 +10,7 @@ from tessera.functions.hashing import md5_prefix_int
 from tessera.operators import text as ops
 from tessera.operators.ratings import dense_index
 from tessera.sources.files import read_lines
-from tessera.sources.sinks import write_delimited, write_pairs, write_table
+from tessera.sources.sinks import write_corpus, write_delimited, write_pairs, write_table
 from tessera.sources.tables import read_table, read_text_table
 
 PROFILE_NUMERIC = (["total_words", "avg_sentence_size"] + [name for _, name in tx.PUNCTUATION_MARKS]
@@ -54,9 +54,9 @@ def strip_book_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.strip_boilerplate(books(spark, data_dir))
 
 
-def write_clean_corpus(spark: SparkSession, data_dir: str, out_path: str) -> None:
+def write_clean_corpus(spark: SparkSession, data_dir: str, out_path: str, as_text: bool = False) -> None:
     """Save the cleaned corpus keyed by its original file name."""
-    write_table(strip_book_boilerplate(spark, data_dir), out_path)
+    write_corpus(strip_book_boilerplate(spark, data_dir), out_path, as_text)
 
 
 def _strip_sql(text: str = "text") -> str:

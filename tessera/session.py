@@ -79,11 +79,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
-
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

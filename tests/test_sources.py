@@ -114,3 +114,21 @@ def test_clean_corpus_and_word_count_job(spark, sf_dir):
     book_plans.run_filtered_word_count(spark, f"{folder}/t.txt", out, f"{folder}/stop.txt")
     got = [(r.key, r.value) for r in sinks.read_pairs(spark, out).collect()]
     assert got == [("cat", "1"), ("don't", "1"), ("end", "1"), ("r2d2", "1")]
+
+
+def test_read_matrix_vector_files(spark):
+    folder = _folder()
+    # made-up matrix and vector lines, with a malformed line and a comment
+    _write(f"{folder}/mv.txt", b"M\t0\t1\t0.5\n V \t1\t2\nM\t1\n# note\n")
+    cells, vec, rejected = files.read_matrix_vector(spark, f"{folder}/mv.txt")
+    assert [tuple(r) for r in cells.collect()] == [("0", "1", 0.5)]
+    assert [tuple(r) for r in vec.collect()] == [("1", 2.0)]
+    assert rejected.count() == 2
+
+
+def test_corpus_as_text_files(spark, sf_dir):
+    out = f"{_folder()}/corpus"
+    book_plans.write_clean_corpus(spark, sf_dir, out, as_text=True)
+    names = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("filename=")}
+    books = {r.filename for r in book_plans.books(spark, sf_dir).where("text IS NOT NULL").collect()}
+    assert names == books
