@@ -11,14 +11,14 @@ from tessera.operators import ratings as ops
 from tessera.plans.common import ACCEPTED_LINES_CTE, CLEAN_RATINGS_CTE
 from tessera.session import checkpoint_root
 from tessera.sources.sinks import write_table
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 DAY = 86400
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rating log, spread over the task slots when the files give fewer splits."""
-    return spread(read_table(spark, data_dir, "movie_ratings"), "seq")
+    """The delivered rating log (typed scan; filters and column pruning reach the files)."""
+    return read_table(spark, data_dir, "movie_ratings")
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
