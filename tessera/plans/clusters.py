@@ -163,7 +163,9 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
     tagged = vectors.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     tagged_arrays = arrays.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["fold"]: r["n"] for r in tagged.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
+    # n_train counts the rows of the other folds; leftover rows (null fold) also train but
+    # are reported by neither count, so n_train + n_valid + leftovers = all training rows
+    in_folds = sum(n for f, n in counts.items() if f is not None)
     seeds = [seed + s for s in range(starts)]
     cells = [(f, k) for f in range(n_folds) for k in ks]
     schema = "fold INT, k INT, n_train BIGINT, n_valid BIGINT, cost DOUBLE"
@@ -191,7 +193,7 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
             cost = kmeans.assign(valid, centres, id_col, "idx", "val").agg(
                 F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
             n_valid = counts.get(fold, 0)
-            (local_frame(spark, [(fold, k, total - n_valid, n_valid, float(cost))], schema)
+            (local_frame(spark, [(fold, k, in_folds - n_valid, n_valid, float(cost))], schema)
              .coalesce(1).write.mode("overwrite").parquet(_cell_path(state, fold, k)))
 
         with ThreadPoolExecutor(max_workers=workers) as pool:

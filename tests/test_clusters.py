@@ -64,7 +64,7 @@ def test_small_grid_laws_and_restart(spark, sf_dir):
     assert len(rows) == 6
     for r in rows:
         assert r.cost >= 0
-        assert r.n_train + r.n_valid == n_train_users
+        assert r.n_train + r.n_valid + leftovers == n_train_users
     assert sum(r.n_valid for r in rows if r.k == 2) + leftovers == n_train_users
     again = plans.cv_grid(ml, plans._dense_arrays(scaled), folds, "movie_id", [2, 3], 3, state, starts=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
