@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tessera.plans import catalog, ratings, wiki
+from tessera.plans import books, catalog, clusters, knn, matvec, ratings, wiki
 
 
 def test_ratings_ingest_writes_both_tables_and_reruns(spark, sf_dir, duck):
@@ -43,3 +43,34 @@ def test_catalog_and_reader_jobs(spark, sf_dir):
     recs = spark.read.parquet(f"{out}/recommendations")
     per_reader = recs.groupBy("reader_id").agg(F.max("rank").alias("m")).collect()
     assert per_reader and all(r.m <= 25 for r in per_reader)
+
+
+def test_matvec_jobs_write_readable_output(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="tessera-matvec-")
+    matvec.run_matvec_step(spark, sf_dir, f"{out}/step")
+    from tessera.operators import matvec as ops
+    back = ops.parse_lines(spark.read.text(f"{out}/step").withColumnRenamed("value", "line"))
+    assert back.where("kind <> 'vector'").count() == 0
+    assert back.count() == matvec.matvec_step(spark, sf_dir).count()
+    matvec.run_matvec_parse(spark, sf_dir, f"{out}/parse")
+    parsed = spark.read.parquet(f"{out}/parse/parsed").count()
+    rejected = spark.read.parquet(f"{out}/parse/quarantine").count()
+    assert parsed + rejected == matvec.parsed(spark, sf_dir).count()
+
+
+def test_rating_and_recommendation_writers(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="tessera-recs-")
+    ratings.write_latest_ratings(spark, sf_dir, f"{out}/current")
+    assert spark.read.parquet(f"{out}/current").count() == ratings.latest_ratings(spark, sf_dir).count()
+    recs = knn.recommend_users(spark, sf_dir, [1, 100], f"{out}/recs", k=5, n=3)
+    assert {r.user_id for r in recs.collect()} <= {1, 100}
+    assert recs.groupBy("user_id").count().where("count > 3").count() == 0
+
+
+def test_book_cluster_writer(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="tessera-bookclusters-")
+    clusters.write_book_clusters(spark, sf_dir, out)
+    saved = spark.read.parquet(out)
+    assert set(saved.columns) >= {"book_id", "filename", "cluster_id", "level"}
+    assert saved.select("level").distinct().count() == 3
+    assert saved.count() == 3 * books.books(spark, sf_dir).where("text IS NOT NULL").count()
