@@ -123,12 +123,7 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.avg("valence").alias("valence")))
 
 
-# Largest cleaned lexicon scored through an in-expression map instead of a join.
-MAX_LEXICON_MAP_WORDS = 10000
-
-
-def book_sentiment(books: DataFrame, lexicon: DataFrame, key: str = "book_id",
-                   max_map_words: int = MAX_LEXICON_MAP_WORDS) -> DataFrame:
+def book_sentiment(books: DataFrame, lexicon: DataFrame, key: str = "book_id") -> DataFrame:
     """Mean sentence scores (neg, neu, pos, compound) per book from a word lexicon.
 
     Sentence score: valences ``v`` of the lower-cased plain tokens (0 if absent),
@@ -137,51 +132,11 @@ def book_sentiment(books: DataFrame, lexicon: DataFrame, key: str = "book_id",
     A sentence without tokens scores four zeros; a book without sentences gets nulls.
     Callers pass documents whose text is present.
 
-    A lexicon of at most ``max_map_words`` words (counted first) becomes a literal map and
-    every book is scored inside one projection, with no explode and no shuffle; a larger
-    lexicon is joined to the exploded tokens instead.
+    Tokens are exploded with their sentence position and joined to the cleaned lexicon
+    (which adaptive execution broadcasts once it has measured it); sentence and book
+    scores are two aggregations that combine map-side.
     """
-    lex = clean_lexicon(lexicon)
-    if lex.count() <= max_map_words:
-        entries = lex.collect()
-        return _sentiment_with_map(books, entries, key)
-    return _sentiment_with_join(books, lex, key)
-
-
-def _sentence_scores(valences: Column) -> Column:
-    """``struct(neg, neu, pos, compound)`` of one sentence from its token valences."""
-    s = F.aggregate(valences, F.lit(0.0), lambda acc, v: acc + v)
-    p = F.aggregate(F.filter(valences, lambda v: v > 0), F.lit(0.0), lambda acc, v: acc + v + 1)
-    n = F.aggregate(F.filter(valences, lambda v: v < 0), F.lit(0.0), lambda acc, v: acc + 1 - v)
-    z = F.size(F.filter(valences, lambda v: v == 0)).cast("double")
-    total = p + n + z
-
-    def share(x: Column) -> Column:
-        return F.when(total > 0, x / total).otherwise(F.lit(0.0))
-
-    return F.struct(share(n).alias("neg"), share(z).alias("neu"), share(p).alias("pos"),
-                    (s / F.sqrt(s * s + F.lit(15.0))).alias("compound"))
-
-
-def _sentiment_with_map(books: DataFrame, entries: list, key: str) -> DataFrame:
-    if entries:
-        lexmap = F.create_map(*[F.lit(x) for r in entries for x in (r["token"], float(r["valence"]))])
-    else:
-        lexmap = F.create_map().cast("map<string,double>")
-
-    def valences(sentence: Column) -> Column:
-        return F.transform(tx.plain_tokens(sentence),
-                           lambda t: F.coalesce(F.try_element_at(lexmap, F.lower(t)), F.lit(0.0)))
-
-    scored = books.select(key, F.transform(tx.sentences(F.col("text")),
-                                           lambda snt: _sentence_scores(valences(snt))).alias("_sc"))
-    n = F.size("_sc")
-
-    def mean(field: str) -> Column:
-        total = F.aggregate(F.col("_sc"), F.lit(0.0), lambda acc, x: acc + x[field])
-        return F.when(n > 0, total / n).alias(field)
-
-    return scored.select(key, mean("neg"), mean("neu"), mean("pos"), mean("compound"))
+    return _sentiment_with_join(books, clean_lexicon(lexicon), key)
 
 
 def _sentiment_with_join(books: DataFrame, lex: DataFrame, key: str) -> DataFrame:

@@ -85,17 +85,3 @@ def test_book_ids_independent_of_partitioning(spark, sf_dir):
     from tessera.operators.ratings import dense_index
     again = {r.book_id: r.id for r in dense_index(b.select("book_id", "filename"), "filename", "id").collect()}
     assert a == again
-
-
-def test_sentiment_map_and_join_paths_agree(spark, sf_dir):
-    from tessera.sources.tables import read_table
-
-    docs = plans.books(spark, sf_dir).where("text IS NOT NULL")
-    lex = read_table(spark, sf_dir, "sentiment_lexicon")
-    fast = {r.book_id: r for r in ops.book_sentiment(docs, lex).collect()}
-    slow = {r.book_id: r for r in ops.book_sentiment(docs, lex, max_map_words=0).collect()}
-    assert fast.keys() == slow.keys()
-    for b in fast:
-        for c in ("neg", "neu", "pos", "compound"):
-            x, y = fast[b][c], slow[b][c]
-            assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-12)
