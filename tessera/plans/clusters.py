@@ -386,6 +386,11 @@ def content_cluster_recommendations(spark: SparkSession, data_dir: str, k: int |
             .select("user_id", "movie_id", "cluster_id", "title"))
 
 
+def write_content_recommendations(spark: SparkSession, data_dir: str, out_path: str, k: int | None = None) -> None:
+    """Run the content recommender and save its recommendations, replacing earlier output."""
+    write_table(content_cluster_recommendations(spark, data_dir, k), out_path)
+
+
 # --- TF-IDF book clusters ---------------------------------------------------------------
 BOOK_LEVELS: tuple[tuple[str, int], ...] = (("general", 50), ("medium", 155), ("specific", 480))
 

@@ -176,6 +176,12 @@ def pagerank_to_convergence(spark: SparkSession, data_dir: str, damping: float =
     return ranks.withColumn("iterations", F.lit(done).cast("int"))
 
 
+def write_pagerank(spark: SparkSession, data_dir: str, out_path: str, iterations: int = 10,
+                   damping: float = 0.85) -> None:
+    """Save ``(id, title, rank)`` after the given iterations, replacing earlier output."""
+    write_table(pagerank(spark, data_dir, iterations, damping), out_path)
+
+
 def pagerank_sql(iterations: int = 10, damping: float = 0.85) -> str:
     """PageRank unrolled into ``iterations`` SQL steps."""
     steps = []

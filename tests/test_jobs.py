@@ -74,3 +74,13 @@ def test_book_cluster_writer(spark, sf_dir):
     assert set(saved.columns) >= {"book_id", "filename", "cluster_id", "level"}
     assert saved.select("level").distinct().count() == 3
     assert saved.count() == 3 * books.books(spark, sf_dir).where("text IS NOT NULL").count()
+
+
+def test_rank_and_content_writers(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="tessera-writers-")
+    wiki.write_pagerank(spark, sf_dir, f"{out}/ranks", iterations=3)
+    ranks = spark.read.parquet(f"{out}/ranks")
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1.0) < 1e-9
+    clusters.write_content_recommendations(spark, sf_dir, f"{out}/content", k=3)
+    recs = spark.read.parquet(f"{out}/content")
+    assert recs.groupBy("user_id").agg(F.countDistinct("cluster_id").alias("c")).where("c > 1").count() == 0
