@@ -149,14 +149,16 @@ def _cell_path(state: str, fold: int, k: int) -> str:
 
 def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str, ks: Sequence[int],
             n_folds: int, state: str, starts: int = 10, seed: int = 42, max_iter: int = 10,
-            tol: float = 1e-5, parallelism: int | None = None) -> DataFrame:
+            tol: float = 1e-5, parallelism: int | None = None, dense_width: int | None = None) -> DataFrame:
     """Held-out k-means cost for every (fold, k), each cell saved under ``state``.
 
     ``vectors`` holds ``(id, features)`` ML vectors, ``arrays`` the same vectors as
     ``(id, idx, val)`` index and value lists, ``folds`` ``(id, fold)`` with null for rows
     that always train. Folds run one after another: a fold's training rows are persisted
-    once and all its (k, start) fits run concurrently against them. Finished cells are
-    skipped on a rerun.
+    once and all its (k, start) fits run against them, concurrently as ``pyspark.ml`` fits,
+    or, for narrow dense vectors (``dense_width`` up to ``kmeans.MAX_BATCHED_WIDTH``), as
+    one batched fit in which every pass over the data serves all models. Finished cells
+    are skipped on a rerun.
     """
     spark = vectors.sparkSession
     workers = parallelism or spark.sparkContext.defaultParallelism
@@ -174,19 +176,26 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
         todo = [k for k in ks if not is_complete(spark, _cell_path(state, fold, k))]
         if not todo:
             continue
-        train = (tagged.where(F.col("fold").isNull() | (F.col("fold") != fold)).select(id_col, "features")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        train.count()
+        in_train = F.col("fold").isNull() | (F.col("fold") != fold)
         valid = (tagged_arrays.where(F.col("fold") == fold).select(id_col, "idx", "val")
                  .persist(StorageLevel.MEMORY_AND_DISK))
-
-        def fit(job):
-            k, s = job
-            centres, cost = kmeans.fit_best(train, k, [s], max_iter, tol, parallelism=1)
-            return k, s, cost, centres
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            fits = list(pool.map(fit, [(k, s) for k in todo for s in seeds]))
+        jobs = [(k, s) for k in todo for s in seeds]
+        if dense_width and dense_width <= kmeans.MAX_BATCHED_WIDTH:
+            train = (tagged_arrays.where(in_train).select(id_col, F.col("val").alias("features"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            fitted = kmeans.fit_many_dense(train, jobs, dense_width, max_iter, tol, id_col)
+            fits = [(k, s, cost, centres) for (k, s), (centres, cost) in fitted.items()]
+        else:
+            train = (tagged.where(in_train).select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK))
+            train.count()
+
+            def fit(job):
+                k, s = job
+                centres, cost = kmeans.fit_best(train, k, [s], max_iter, tol, parallelism=1)
+                return k, s, cost, centres
+
+            with ThreadPoolExecutor(max_workers=workers) as pool:
+                fits = list(pool.map(fit, jobs))
 
         def score(k):
             _, _, _, centres = min((f for f in fits if f[0] == k), key=lambda f: (f[2], f[1]))
@@ -320,7 +329,8 @@ def movie_kmeans_cv_grid(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     scaled, ml, _, folds = _movie_inputs(spark, data_dir, n_folds, seed)
     state = state_dir(spark, "movie_kmeans_grid", table_path(data_dir, "movie_features"), tuple(ks), n_folds,
                       starts, seed)
-    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed)
+    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed,
+                   dense_width=N_MOVIE_FEATURES)
 
 
 def movie_kmeans_select_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = MOVIE_KS, n_folds: int = 10,

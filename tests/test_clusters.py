@@ -123,3 +123,18 @@ def test_matrix_and_join_paths_agree(spark, sf_dir):
     for u in fast:
         assert fast[u][0] == slow[u][0]
         assert fast[u][1] == pytest.approx(slow[u][1], rel=1e-9, abs=1e-9)
+
+
+def test_batched_dense_fit_recovers_groups_and_costs(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(c, 0.1, 2)]) for i, c in enumerate([0.0] * 15 + [5.0] * 15 + [10.0] * 15)]
+    df = spark.createDataFrame(rows, "id BIGINT, features ARRAY<DOUBLE>")
+    fitted = kmeans.fit_many_dense(df, [(3, s) for s in range(6)], 2, max_iter=20)
+    best_centres, best_cost = min(fitted.values(), key=lambda v: v[1])
+    assert sorted(round(float(c[0])) for c in best_centres) == [0, 5, 10]
+    x = np.array([f for _, f in rows])
+    d = ((x[:, None, :] - best_centres[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
+    assert best_cost == pytest.approx(d, rel=1e-9)
+    again = kmeans.fit_many_dense(df.repartition(3), [(3, s) for s in range(6)], 2, max_iter=20)
+    for spec, (c, cost) in fitted.items():
+        assert again[spec][1] == pytest.approx(cost, rel=1e-9)
