@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,25 +38,22 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and resumable job state.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only a local-mode session without one falls back to a fixed folder under
-    the machine's temporary directory, so single-machine runs work and later sessions on
-    the same machine can resume saved state; a cluster session must name a shared folder.
+    It is read from the session (the context's checkpoint directory or ``spark.checkpoint.dir``).
+    Without either, a folder in the session's warehouse is used, which executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if sc.master.startswith("local"):
-        folder = os.path.join(tempfile.gettempdir(), "tessera-checkpoints")
-        os.makedirs(folder, exist_ok=True)
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or (
+        f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tessera-checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_state_dir(spark: SparkSession, job: str) -> str:
+    """A folder under the checkpoint root that no earlier run has used."""
+    return f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
 def state_dir(spark: SparkSession, job: str, *identity: object) -> str:
