@@ -32,7 +32,7 @@ FAMILIES = {
     "malayic": "id ms jv su",
 }
 UNKNOWN = "und"
-FEATURES = 4096
+FEATURES = 2048
 BYTES_AT_ONCE = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters separate words; other bytes belong to non-ASCII letters.
@@ -52,7 +52,7 @@ def letter_triples(text: str) -> np.ndarray | None:
     counts = np.zeros(FEATURES, np.int64)
     for at in range(0, len(data) - 2, BYTES_AT_ONCE):
         part = data[at:at + BYTES_AT_ONCE + 2].astype(np.uint32)
-        triples = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761) >> np.uint32(20)
+        triples = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761) >> np.uint32(21)
         counts += np.bincount(triples, minlength=FEATURES)
     return (counts / counts.sum()).astype(np.float32)
 
@@ -124,7 +124,7 @@ def _fit_duel(pair: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"first": pair["first"][:1], "second": pair["second"][:1], "weights": [weights.tolist()]})
 
 
-def fit_language_model(docs: DataFrame, rows_per_language: int = 500) -> LanguageModel:
+def fit_language_model(docs: DataFrame, rows_per_language: int = 250) -> LanguageModel:
     """Fit the machines on whole texts of ``docs`` with a known ``lang``.
 
     Training uses at most ``rows_per_language`` documents of each language, chosen by a hash
