@@ -144,4 +144,5 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     replaced = F.array_join(F.zip_with(
         F.split(text, PERSONAL, -1), F.transform(values, lambda value: pseudonym(value, key)),
         lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    return docs.withColumn("text", F.when(text.rlike(PERSONAL), replaced).otherwise(text))
+    # Every personal value has a digit or an @, which most texts lack and which is quick to see.
+    return docs.withColumn("text", F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL), replaced).otherwise(text))
