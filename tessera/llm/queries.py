@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, packing, pii, simhash
+from tessera.llm import chat, decontamination, language, packing, pii, quality, secret_scan, sharding, simhash, toxicity
 from tessera.sources.tables import table_path
 
 
@@ -46,3 +46,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training batch of every token sequence of every document."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcript of every conversation that no longer one contains."""
+    return chat.render_conversations(_table(spark, data_dir, "conversations"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, near in language, source and size."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    magnitude = F.floor(F.log2("size") * 4)
+    placed = sharding.assign_shards(docs.withColumn("magnitude", magnitude), ["lang", "source", "magnitude"], shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials in every document."""
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    more = [rule.kind for rule in secret_scan.MORE_RULES]
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents"), secret_scan.BASE_RULES + secret_scan.MORE_RULES)
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(secret_scan.join_spans(*base), 256).alias("base_sha256"),
+                        secret_scan.join_spans(*base, *more).alias("spans"))
