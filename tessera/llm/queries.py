@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontamination, language, packing, pii, quality, secret_scan, sharding, simhash, toxicity
+from tessera.llm import (chat, decontamination, language, packing, pii, quality, secret_scan, sharding, simhash,
+                         toxicity)
 from tessera.sources.tables import table_path
 
 

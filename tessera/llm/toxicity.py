@@ -70,7 +70,11 @@ class ToxicityChain:
     weights: dict[str, np.ndarray]
 
     def predict(self, text: str | None) -> list[float]:
-        found = [(self.terms[term], density) for term, density in terms_of(text).items() if term in self.terms]
+        """The probability of every category; 0 for a text without any term."""
+        held = terms_of(text)
+        if not held or not self.terms:
+            return [0.0] * len(self.weights)
+        found = [(self.terms[term], density) for term, density in held.items() if term in self.terms]
         places, densities = [place for place, _ in found], np.array([density for _, density in found])
         earlier: list[float] = []
         for weights in self.weights.values():
@@ -102,7 +106,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = 3, max_ro
     ``labelled`` has ``doc_id``, ``text`` and a 0/1 column for each category; rows with a null
     among them are not used. At most about ``max_rows`` rows, chosen by a hash of ``doc_id``,
     train the models, and they see a bounded number of terms, so training does not grow with
-    the corpus. Without rows every probability is one half.
+    the corpus. Without rows every probability is 0.
     """
     usable = labelled.dropna(subset=["doc_id", *categories])
     share = max_rows / max(max_rows, usable.select("doc_id").count())
@@ -147,9 +151,9 @@ def predict_toxicity(text: Column, chain: ToxicityChain) -> Column:
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """One row per document: ``doc_id``, ``p_low_quality``, ``p_toxic`` and ``toxic``.
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). The chain first tells junk,
-    whose odd words would otherwise look like abuse, then toxic text. Null texts are scored as
-    empty ones; repeated rows stay repeated.
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1; without any, no text is toxic). The chain first tells junk,
+    whose odd words would otherwise look like abuse, then toxic text. Null and empty
+    texts have probability 0; repeated rows stay repeated.
     """
     known = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic").dropDuplicates(["doc_id"])
     chain = fit_chain(docs.select("doc_id", "text").join(known, "doc_id"), ["low_quality", "toxic"])
