@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Characters that separate words for the word counter: space, tab, CR, LF, form feed.
 WORD_SEPARATORS = r"[ \t\r\n\f]+"
 # A kept word: a lower-case ASCII letter, then letters, digits or apostrophes.
-WORD_PATTERN = r"^[a-z][a-z0-9']*$"
+WORD_PATTERN = r"^[a-z][a-z0-9']*\z"
 # Terms of the TF-IDF job: maximal runs of ASCII word characters.
 TERM_SEPARATORS = r"[^A-Za-z0-9_]+"
 # The 32 ASCII punctuation marks, deleted before plain tokenisation, plus U+FFFD.
@@ -70,5 +70,5 @@ def sentences(text: Column) -> Column:
 
 def lines(text: Column) -> Column:
     """Lines split at LF; a final LF starts no line and an empty text has none."""
-    body = F.regexp_replace(text, "\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))

@@ -112,7 +112,7 @@ def _last_complete(spark: SparkSession, state: str, limit: int) -> int:
 
 
 def pagerank(nodes: DataFrame, matrix: DataFrame, state: str, iterations: int = 10, damping: float = 0.85,
-             tol: float | None = None, partitions: int | None = None) -> tuple[DataFrame, int]:
+             tol: float | None = None) -> tuple[DataFrame, int]:
     """Damped PageRank ``r' = (1-d)/N + d (M r + D/N)``; ``D`` is the rank held by nodes without out-links.
 
     Every iteration's ranks are written to ``state`` (a folder in the shared checkpoint
@@ -126,8 +126,7 @@ def pagerank(nodes: DataFrame, matrix: DataFrame, state: str, iterations: int =
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank")), 0
-    parts = partitions or spark.sparkContext.defaultParallelism
-    m = matrix.select("row_id", "col_id", "value").repartition(parts, "col_id").persist(StorageLevel.MEMORY_AND_DISK)
+    m = matrix.select("row_id", "col_id", "value").repartition("col_id").persist(StorageLevel.MEMORY_AND_DISK)
     sources = m.select(F.col("col_id").alias("id")).distinct().withColumn("has_out", F.lit(True))
     flagged = (nodes.select("id").join(sources, "id", "left")
                .select("id", F.col("has_out").isNull().alias("dangling")))

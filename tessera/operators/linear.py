@@ -2,7 +2,7 @@
 
 Each reader's fit is independent and small (one row per rated book), so all readers are
 fitted in one job with ``groupBy(reader).applyInPandas``: the group is that reader's
-rated books, solved with NumPy's pseudo-inverse. Scoring is relational: the weights
+rated books, solved with NumPy's least-squares solver. Scoring is relational: the weights
 table joins the catalog's long-form features on the feature name.
 """
 
@@ -20,10 +20,10 @@ WEIGHT_SCHEMA = "reader_id BIGINT, feature STRING, weight DOUBLE"
 
 
 def min_norm_fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimum-norm least squares with an intercept: centre, ``w = pinv(Xc) yc``, ``b = ȳ - x̄·w``."""
+    """Minimum-norm least squares with an intercept: centre, ``w = lstsq(Xc, yc)``, ``b = ȳ - x̄·w``."""
     mx = x.mean(axis=0)
     my = float(y.mean())
-    w = np.linalg.pinv(x - mx) @ (y - my)
+    w = np.linalg.lstsq(x - mx, y - my, rcond=None)[0]
     return w, my - float(mx @ w)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.session import is_complete
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,19 +65,17 @@ def vector_lines(result: DataFrame) -> DataFrame:
                          F.concat_ws("\t", F.lit("V"), F.col("id"), F.col("value").cast("string")).alias("line"))
 
 
-def power_iterations(matrix: DataFrame, vec: DataFrame, steps: int, state: str,
-                     partitions: int | None = None) -> DataFrame:
+def power_iterations(matrix: DataFrame, vec: DataFrame, steps: int, state: str) -> DataFrame:
     """Apply the matrix ``steps`` times; each step is written under ``state`` and resumable.
 
     The result covers every id seen as a row, column or vector id; ids that receive no
     cells hold 0 after a step.
     """
     spark = matrix.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    m = matrix.repartition(parts, "col_id").persist(StorageLevel.MEMORY_AND_DISK)
+    m = matrix.repartition("col_id").persist(StorageLevel.MEMORY_AND_DISK)
     ids = (m.select(F.col("row_id").alias("id")).union(m.select(F.col("col_id").alias("id")))
            .union(vec.select("id")).distinct()
-           .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
+           .repartition("id").persist(StorageLevel.MEMORY_AND_DISK))
     done = 0
     for i in range(1, steps + 1):
         if is_complete(spark, f"{state}/step={i:05d}"):

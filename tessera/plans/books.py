@@ -224,8 +224,8 @@ def book_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_book_profiles(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the profile table as a pipe-delimited file with a header in column order."""
-    write_delimited(book_profiles(spark, data_dir).coalesce(1), out_path, sep="|")
+    """Write the profile table as pipe-delimited files with a header in column order."""
+    write_delimited(book_profiles(spark, data_dir), out_path, sep="|")
 
 
 PROFILE_SOURCE_SQL = (f"SELECT book_id AS key, regexp_replace({_strip_sql()}, '[\\r\\n]+$', '') AS text "

@@ -4,7 +4,6 @@ with restartable grids, cluster recommendations and TF-IDF book clusters."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
@@ -74,21 +73,10 @@ def rating_entries(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", F.col("movie_id").alias("dim"), F.col("rating").alias("value"))
 
 
-def _item_dim(ratings: DataFrame) -> int:
-    top = ratings.agg(F.max("movie_id")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
 def assign_fixed(ratings: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """``(assignments, centres)`` of every user to the nearest fixed centre (mod-k group means)."""
     centres, present = fixed_user_centres(ratings, k)
-    width = _item_dim(ratings)
-    if kmeans.centres_fit_broadcast(k, width):
-        matrix = kmeans.dense_centres(centres, k, width)
-        ids = [r[0] for r in present.collect()]
-        assigned = kmeans.assign(user_vectors(ratings), matrix, "user_id", "movie_ids", "ratings", ids)
-    else:
-        assigned = kmeans.assign_nearest(rating_entries(ratings), centres, "user_id", "dim", k, present)
+    assigned = kmeans.assign_nearest(rating_entries(ratings), centres, "user_id", "dim", k, present)
     return assigned, centres
 
 
@@ -149,19 +137,15 @@ def _cell_path(state: str, fold: int, k: int) -> str:
 
 def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str, ks: Sequence[int],
             n_folds: int, state: str, starts: int = 10, seed: int = 42, max_iter: int = 10,
-            tol: float = 1e-5, parallelism: int | None = None, dense_width: int | None = None) -> DataFrame:
+            tol: float = 1e-5) -> DataFrame:
     """Held-out k-means cost for every (fold, k), each cell saved under ``state``.
 
     ``vectors`` holds ``(id, features)`` ML vectors, ``arrays`` the same vectors as
     ``(id, idx, val)`` index and value lists, ``folds`` ``(id, fold)`` with null for rows
     that always train. Folds run one after another: a fold's training rows are persisted
-    once and all its (k, start) fits run against them, concurrently as ``pyspark.ml`` fits,
-    or, for narrow dense vectors (``dense_width`` up to ``kmeans.MAX_BATCHED_WIDTH``), as
-    one batched fit in which every pass over the data serves all models. Finished cells
-    are skipped on a rerun.
+    once and all its fits run against them. Finished cells are skipped on a rerun.
     """
     spark = vectors.sparkSession
-    workers = parallelism or spark.sparkContext.defaultParallelism
     tagged = vectors.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     tagged_arrays = arrays.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["fold"]: r["n"] for r in tagged.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -179,34 +163,14 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
         in_train = F.col("fold").isNull() | (F.col("fold") != fold)
         valid = (tagged_arrays.where(F.col("fold") == fold).select(id_col, "idx", "val")
                  .persist(StorageLevel.MEMORY_AND_DISK))
-        jobs = [(k, s) for k in todo for s in seeds]
-        if dense_width and dense_width <= kmeans.MAX_BATCHED_WIDTH:
-            train = (tagged_arrays.where(in_train).select(id_col, F.col("val").alias("features"))
-                     .persist(StorageLevel.MEMORY_AND_DISK))
-            fitted = kmeans.fit_many_dense(train, jobs, dense_width, max_iter, tol, id_col)
-            fits = [(k, s, cost, centres) for (k, s), (centres, cost) in fitted.items()]
-        else:
-            train = (tagged.where(in_train).select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK))
-            train.count()
-
-            def fit(job):
-                k, s = job
-                centres, cost = kmeans.fit_best(train, k, [s], max_iter, tol, parallelism=1)
-                return k, s, cost, centres
-
-            with ThreadPoolExecutor(max_workers=workers) as pool:
-                fits = list(pool.map(fit, jobs))
-
-        def score(k):
-            _, _, _, centres = min((f for f in fits if f[0] == k), key=lambda f: (f[2], f[1]))
+        train = tagged.where(in_train).select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+        n_valid = counts.get(fold, 0)
+        for k in todo:
+            centres, _ = kmeans.fit_best(train, k, seeds, max_iter, tol)
             cost = kmeans.assign(valid, centres, id_col, "idx", "val").agg(
                 F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
-            n_valid = counts.get(fold, 0)
             (local_frame(spark, [(fold, k, in_folds - n_valid, n_valid, float(cost))], schema)
              .coalesce(1).write.mode("overwrite").parquet(_cell_path(state, fold, k)))
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            list(pool.map(score, todo))
         train.unpersist()
         valid.unpersist()
     tagged.unpersist()
@@ -253,8 +217,7 @@ def user_kmeans_model(spark: SparkSession, data_dir: str, k: int | None = None,
     r, ml, split, _, width = _user_inputs(spark, data_dir, 5, seed)
     train = (ml.join(split.where("split = 'train'"), "user_id").select("user_id", "features")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)],
-                                 parallelism=spark.sparkContext.defaultParallelism)
+    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
     train.unpersist()
     cf = kmeans.centres_frame(spark, centres)
     assigned = kmeans.assign(user_vectors(r), centres, "user_id", "movie_ids", "ratings")
@@ -329,8 +292,7 @@ def movie_kmeans_cv_grid(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     scaled, ml, _, folds = _movie_inputs(spark, data_dir, n_folds, seed)
     state = state_dir(spark, "movie_kmeans_grid", table_path(data_dir, "movie_features"), tuple(ks), n_folds,
                       starts, seed)
-    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed,
-                   dense_width=N_MOVIE_FEATURES)
+    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed)
 
 
 def movie_kmeans_select_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = MOVIE_KS, n_folds: int = 10,
@@ -347,8 +309,7 @@ def movie_clusters(spark: SparkSession, data_dir: str, k: int | None = None, see
     scaled, ml, split, _ = _movie_inputs(spark, data_dir, 10, seed)
     train = (ml.join(split.where("split = 'train'"), "movie_id").select("movie_id", "features")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)],
-                                 parallelism=spark.sparkContext.defaultParallelism)
+    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
     train.unpersist()
     cf = kmeans.centres_frame(spark, centres)
     assigned = kmeans.assign(_dense_arrays(scaled), centres, "movie_id", "idx", "val")

@@ -56,9 +56,25 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
-def state_dir(spark: SparkSession, job: str, *identity: object) -> str:
-    """A per-job, per-input folder under the checkpoint root for resumable state."""
-    digest = hashlib.sha1("\x1f".join(str(part) for part in identity).encode("utf-8")).hexdigest()[:16]
+def input_mark(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``; any change gives another mark."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return "\n".join(sorted(files))
+
+
+def state_dir(spark: SparkSession, job: str, table: str, *identity: object) -> str:
+    """The folder under the checkpoint root where ``job`` keeps resumable state for one table.
+
+    It depends on the parameters in ``identity`` and on the files of ``table``, so a stopped run
+    resumes but a changed table never meets state that was computed from its former rows.
+    """
+    parts = [table, input_mark(spark, table), *identity]
+    digest = hashlib.sha1("\x1f".join(str(part) for part in parts).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tessera/{job}/{digest}"
 
 

@@ -28,11 +28,14 @@ DAY_SECONDS = 86400
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that arrive in ``folder`` (``name*.parquet``)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of table ``name`` as they arrive in ``folder``.
+
+    The table may be a single file, several files ``name*.parquet`` or a folder of part files.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def _epoch_writer(out: str) -> Callable[[DataFrame, int], None]:

@@ -38,7 +38,9 @@ def test_reader_models_match_numpy(spark, sf_dir):
         present = sorted({i for r in mine for i in r.indicators})
         x = np.array([list(r.features) + [1.0 if p in r.indicators else 0.0 for p in present] for r in mine])
         y = np.array([r.label for r in mine])
-        w, b = linear.min_norm_fit(x, y)
+        # solved apart from the library: directions below rounding noise carry no weight
+        w = np.linalg.pinv(x - x.mean(axis=0), rcond=1e-10) @ (y - y.mean())
+        b = y.mean() - x.mean(axis=0) @ w
         for name, value in zip(names + present, w):
             assert weights[(reader, name)] == pytest.approx(value, abs=1e-8)
         assert weights[(reader, linear.INTERCEPT)] == pytest.approx(b, abs=1e-8)

@@ -107,34 +107,18 @@ def test_tfidf_clusters_nearest_own_mean(spark, sf_dir):
             assert own <= ((x[i] - mu) ** 2).sum() * (1 + 1e-6) + 1e-9
 
 
-def test_matrix_and_join_paths_agree(spark, sf_dir):
-    from tessera.plans.ratings import current_ratings
-
-    r = current_ratings(spark, sf_dir)
-    centres, present = plans.fixed_user_centres(r, 7)
-    width = plans._item_dim(r)
-    matrix = kmeans.dense_centres(centres, 7, width)
-    ids = [x[0] for x in present.collect()]
-    fast = {x.user_id: (x.cluster_id, x.sq_dist) for x in
-            kmeans.assign_with_matrix(plans.user_vectors(r), matrix, "user_id", "movie_ids", "ratings", ids).collect()}
-    slow = {x.user_id: (x.cluster_id, x.sq_dist) for x in
-            kmeans.assign_nearest(plans.rating_entries(r), centres, "user_id", "dim", 7, present).collect()}
-    assert fast.keys() == slow.keys()
-    for u in fast:
-        assert fast[u][0] == slow[u][0]
-        assert fast[u][1] == pytest.approx(slow[u][1], rel=1e-9, abs=1e-9)
-
-
-def test_batched_dense_fit_recovers_groups_and_costs(spark):
-    rng = np.random.default_rng(3)
-    rows = [(i, [float(x) for x in rng.normal(c, 0.1, 2)]) for i, c in enumerate([0.0] * 15 + [5.0] * 15 + [10.0] * 15)]
-    df = spark.createDataFrame(rows, "id BIGINT, features ARRAY<DOUBLE>")
-    fitted = kmeans.fit_many_dense(df, [(3, s) for s in range(6)], 2, max_iter=20)
-    best_centres, best_cost = min(fitted.values(), key=lambda v: v[1])
-    assert sorted(round(float(c[0])) for c in best_centres) == [0, 5, 10]
-    x = np.array([f for _, f in rows])
-    d = ((x[:, None, :] - best_centres[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
-    assert best_cost == pytest.approx(d, rel=1e-9)
-    again = kmeans.fit_many_dense(df.repartition(3), [(3, s) for s in range(6)], 2, max_iter=20)
-    for spec, (c, cost) in fitted.items():
-        assert again[spec][1] == pytest.approx(cost, rel=1e-9)
+def test_vectors_without_entries_get_the_shortest_centre(spark):
+    rows = spark.createDataFrame([(1, [], []), (2, [0], [4.0])], "id BIGINT, idx ARRAY<INT>, val ARRAY<DOUBLE>")
+    got = kmeans.assign(rows, np.array([[5.0, 0.0], [1.0, 1.0]]), "id", "idx", "val").orderBy("id").collect()
+    assert [(r.id, r.cluster_id, r.sq_dist) for r in got] == [(1, 1, 2.0), (2, 0, 1.0)]
+
+
+def test_grids_follow_their_table(spark, sf_dir, tmp_path):
+    features = spark.read.parquet(f"{sf_dir}/movie_features.parquet").orderBy("movie_id")
+    features.limit(40).write.parquet(f"{tmp_path}/movie_features.parquet")
+    first = plans.movie_kmeans_cv_grid(spark, str(tmp_path), ks=[2, 3], n_folds=2, starts=2).collect()
+    features.limit(80).write.mode("overwrite").parquet(f"{tmp_path}/movie_features.parquet")
+    second = plans.movie_kmeans_cv_grid(spark, str(tmp_path), ks=[2, 3], n_folds=2, starts=2).collect()
+    assert len(first) == len(second) == 4
+    assert sum(r.n_valid for r in second) > 1.5 * sum(r.n_valid for r in first)
+    assert all(r.cost > 0 for r in second)
