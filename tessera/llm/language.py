@@ -138,10 +138,11 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 250) -> Languag
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
               .select(F.col("doc_id").alias("chosen_id")).distinct())
     rows = (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen_id"], "left_semi")
-            .where("lang is not null").select("lang", triple_features("text").alias("features"))
-            .where("features is not null").persist())
+            .where("lang is not null").select("lang", triple_features("text").alias("features")).persist())
+    # A filter on the features before they are stored would move below the join, to all documents.
+    known = rows.where("features is not null")
     families: dict[str, list[str]] = {}
-    for language in sorted(row["lang"] for row in rows.select("lang").distinct().collect()):
+    for language in sorted(row["lang"] for row in known.select("lang").distinct().collect()):
         families.setdefault(family_of(language), []).append(language)
     contests = [sorted(families.items()), *[[(name, [name]) for name in members] for members in families.values()]]
     sides = [(language, first, second, side) for contest in contests
@@ -150,7 +151,7 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 250) -> Languag
     duels = {}
     if sides:
         sides = local_frame(spark, sides, "lang string, first string, second string, side int")
-        fitted = rows.join(F.broadcast(sides), "lang").groupBy("first", "second").applyInPandas(
+        fitted = known.join(F.broadcast(sides), "lang").groupBy("first", "second").applyInPandas(
             _fit_duel, "first string, second string, weights array<double>")
         duels = {(row["first"], row["second"]): Duel(
             row["first"], row["second"], np.array(row["weights"][:-1]), row["weights"][-1]) for row in fitted.collect()}
