@@ -208,14 +208,18 @@ BOOK_IDS_SQL = "SELECT book_id, filename, row_number() OVER (ORDER BY filename)
 # --- book_profiles ----------------------------------------------------------------------
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38-column style profile of every book with text (see ``book_profiles``)."""
-    b = books(spark, data_dir).where(F.col("text").isNotNull()).select("book_id", "filename", "text")
+    found = profile_texts(books(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+    return found.join(book_ids(spark, data_dir).select("book_id", "id"), "book_id")
+
+
+def profile_texts(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``book_id``, ``book_name`` and the numeric style columns of every ``(book_id, filename, text)`` with text."""
+    b = docs.where(F.col("text").isNotNull()).select("book_id", "filename", "text")
     clean = (ops.strip_boilerplate_cols(b)
              .withColumn("text", F.regexp_replace(F.col("text"), "[\r\n]+$", "")))
     measures = ops.with_punctuation_shares(ops.with_sentence_stats(clean)).drop("text")
-    senti = ops.book_sentiment(clean, read_table(spark, data_dir, "sentiment_lexicon"))
-    ids = book_ids(spark, data_dir).select("book_id", "id")
-    return (measures.join(senti, "book_id").join(ids, "book_id")
-            .select("book_id", F.col("filename").alias("book_name"), *PROFILE_NUMERIC, "id"))
+    return (measures.join(ops.book_sentiment(clean, lexicon), "book_id")
+            .select("book_id", F.col("filename").alias("book_name"), *PROFILE_NUMERIC))
 
 
 def book_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

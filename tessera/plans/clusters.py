@@ -6,12 +6,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans
 from tessera.operators import ratings as rops
+from tessera.plans.books import N_FEATURES, book_tfidf
 from tessera.plans.common import CLEAN_RATINGS_CTE
 from tessera.plans.ratings import current_ratings, liked_movies
 from tessera.session import is_complete, local_frame, state_dir
@@ -149,9 +151,7 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
     tagged = vectors.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     tagged_arrays = arrays.join(folds.select(id_col, "fold"), id_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["fold"]: r["n"] for r in tagged.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # n_train counts the rows of the other folds; leftover rows (null fold) also train but
-    # are reported by neither count, so n_train + n_valid + leftovers = all training rows
-    in_folds = sum(n for f, n in counts.items() if f is not None)
+    total = sum(counts.values())
     seeds = [seed + s for s in range(starts)]
     cells = [(f, k) for f in range(n_folds) for k in ks]
     schema = "fold INT, k INT, n_train BIGINT, n_valid BIGINT, cost DOUBLE"
@@ -169,7 +169,7 @@ def cv_grid(vectors: DataFrame, arrays: DataFrame, folds: DataFrame, id_col: str
             centres, _ = kmeans.fit_best(train, k, seeds, max_iter, tol)
             cost = kmeans.assign(valid, centres, id_col, "idx", "val").agg(
                 F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
-            (local_frame(spark, [(fold, k, in_folds - n_valid, n_valid, float(cost))], schema)
+            (local_frame(spark, [(fold, k, total - n_valid, n_valid, float(cost))], schema)
              .coalesce(1).write.mode("overwrite").parquet(_cell_path(state, fold, k)))
         train.unpersist()
         valid.unpersist()
@@ -209,9 +209,9 @@ def _best_k(curve: DataFrame, default: int) -> int:
     return int(row[0]) if row else default
 
 
-def user_kmeans_model(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 42,
-                      starts: int = 10) -> DataFrame:
-    """Refit at the chosen k on training users, assign every user and save centres and test cost."""
+def fit_user_model(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 42,
+                   starts: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Refit at the chosen k on training users: saved ``(assignments, centres)`` beside the saved test cost."""
     if k is None:
         k = _best_k(user_kmeans_select_k(spark, data_dir, seed=seed, starts=starts), 120)
     r, ml, split, _, width = _user_inputs(spark, data_dir, 5, seed)
@@ -219,16 +219,21 @@ def user_kmeans_model(spark: SparkSession, data_dir: str, k: int | None = None,
              .persist(StorageLevel.MEMORY_AND_DISK))
     centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
     train.unpersist()
-    cf = kmeans.centres_frame(spark, centres)
     assigned = kmeans.assign(user_vectors(r), centres, "user_id", "movie_ids", "ratings")
-    out = assigned.join(split, "user_id").select("user_id", "split", "cluster_id", "sq_dist")
     state = state_dir(spark, "user_kmeans_model", table_path(data_dir, "movie_ratings"), k, seed, starts, width)
-    write_table(cf, f"{state}/centres")
-    write_table(out, f"{state}/assignments")
+    write_table(kmeans.centres_frame(spark, centres), f"{state}/centres")
+    write_table(assigned.join(split, "user_id").select("user_id", "split", "cluster_id", "sq_dist"),
+                f"{state}/assignments")
     saved = spark.read.parquet(f"{state}/assignments")
     write_table(saved.where("split = 'test'").agg(F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("test_cost")),
                 f"{state}/test_cost")
-    return saved
+    return saved, spark.read.parquet(f"{state}/centres")
+
+
+def user_kmeans_model(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 42,
+                      starts: int = 10) -> DataFrame:
+    """Every user's cluster in the model refitted at the chosen k, with the distance to its centre."""
+    return fit_user_model(spark, data_dir, k, seed, starts)[0]
 
 
 # --- movie content vectors --------------------------------------------------------------
@@ -368,17 +373,18 @@ BOOK_LEVELS: tuple[tuple[str, int], ...] = (("general", 50), ("medium", 155), ("
 
 def book_tfidf_clusters(spark: SparkSession, data_dir: str, levels: Sequence[tuple[str, int]] = BOOK_LEVELS,
                         max_iter: int = 450, seed: int = 42) -> DataFrame:
-    """Cluster books by TF-IDF vectors at several granularities: ``(book_id, level, cluster_id)``.
+    """Cluster books by TF-IDF vectors at several granularities: ``(book_id, level, cluster_id)``."""
+    return cluster_weights(book_tfidf(spark, data_dir), levels, max_iter, seed)
+
+
+def cluster_weights(weights: DataFrame, levels: Sequence[tuple[str, int]] = BOOK_LEVELS, max_iter: int = 450,
+                    seed: int = 42) -> DataFrame:
+    """Cluster books by their ``(book_id, bucket, weight)`` entries, once per level.
 
     Each level is fitted to full convergence (tolerance 0, at most ``max_iter`` steps) on
     the cached vectors, so every book ends nearest the mean of its own cluster.
     """
-    from pyspark.ml.clustering import KMeans
-
-    from tessera.plans.books import N_FEATURES, book_tfidf
-
-    w = book_tfidf(spark, data_dir)
-    vecs = w.groupBy("book_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("e"))
+    vecs = weights.groupBy("book_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("e"))
     ml = kmeans.to_sparse_vectors(vecs.select("book_id", F.col("e.bucket").alias("i"), F.col("e.weight").alias("v")),
                                   N_FEATURES, "book_id", "i", "v").persist(StorageLevel.MEMORY_AND_DISK)
     n = ml.count()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
-from tessera.session import state_dir
+from tessera.session import materialize, state_dir
+from tessera.sources.files import read_tagged_records
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_text_table, table_path
 
@@ -85,14 +86,44 @@ WITH l AS ({LINKS_SQL})
 SELECT file_id, pos, idx, src, dst, count(*) OVER (PARTITION BY src) AS out_degree FROM l"""
 
 
+def identified_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links from titled pages with the source's id and out-degree."""
+    return (graph.with_out_degree(links.where(F.col("src") != ""))
+            .join(nodes.select(F.col("id").alias("src_id"), F.col("title").alias("src")), "src")
+            .select("src_id", "src", "dst", "out_degree"))
+
+
 def link_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)``: node ids by title, and links from titled pages with ids and out-degrees."""
     ps = pages(spark, data_dir)
     nodes = graph.node_ids(ps)
-    ls = graph.with_out_degree(graph.extract_links(ps).where(F.col("src") != ""))
-    edges = (ls.join(nodes.select(F.col("id").alias("src_id"), F.col("title").alias("src")), "src")
-             .select("src_id", "src", "dst", "out_degree"))
-    return nodes, edges
+    return nodes, identified_edges(graph.extract_links(ps), nodes)
+
+
+def page_graph_from_dumps(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Turn the dump files under ``path`` into the tables ``pages`` and ``edges`` under ``out_dir``.
+
+    Returns the page table, one row per title: ``id``, ``title``, ``n_pages`` (pages of that
+    title), ``out_links`` and ``in_links``. Repeated pages and links count each time.
+    """
+    lists = materialize(graph.page_link_lists(graph.parse_pages(read_tagged_records(spark, path))))
+    nodes, found = graph.node_ids(lists, "src"), graph.explode_links(lists)
+    own = lists.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("n_pages"),
+                                                         F.sum(F.size("links")).alias("out_links"))
+    linked = found.groupBy(F.col("dst").alias("title")).agg(F.count("*").alias("in_links"))
+    table = nodes.join(own, "title").join(linked, "title", "left").select(
+        "id", "title", "n_pages", "out_links", F.coalesce("in_links", F.lit(0)).alias("in_links"))
+    write_table(table, f"{out_dir}/pages")
+    write_table(identified_edges(found, nodes), f"{out_dir}/edges")
+    return spark.read.parquet(f"{out_dir}/pages")
+
+
+PAGE_GRAPH_SQL = f"""
+WITH p AS ({PAGES_SQL}), l AS ({LINKS_SQL}), n AS ({NODES_SQL})
+SELECT n.id, n.title, (SELECT count(*) FROM p WHERE p.title = n.title) AS n_pages,
+       (SELECT count(*) FROM l WHERE l.src = n.title) AS out_links,
+       (SELECT count(*) FROM l WHERE l.dst = n.title) AS in_links
+FROM n"""
 
 
 def wiki_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ TABLE_SCHEMAS: dict[str, str] = {
     "movie_ratings": "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, seq BIGINT",
     "movies": "movie_id BIGINT, title STRING, genres STRING",
     "movie_features": "movie_id BIGINT, feat_idx ARRAY<INT>, feat_val ARRAY<DOUBLE>",
+    "target_users": "user_id BIGINT",
     "books": "book_id BIGINT, filename STRING, text STRING",
     "book_meta": "book_id BIGINT, title STRING, author STRING, language STRING",
+    "book_requests": "request_id BIGINT, title STRING, author STRING",
     "reader_ratings": "reader_id BIGINT, book_id BIGINT, rating DOUBLE",
     "wiki_dumps": "file_id BIGINT, filename STRING, content STRING",
     "matvec_lines": "line STRING",

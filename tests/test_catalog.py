@@ -12,6 +12,7 @@ ORACLE_CASES = [
     ("book_catalog", plans.book_catalog, plans.BOOK_CATALOG_SQL),
     ("catalog_one_hot", plans.catalog_one_hot, plans.CATALOG_ONE_HOT_SQL),
     ("catalog_min_max", plans.catalog_min_max, plans.CATALOG_MIN_MAX_SQL),
+    ("similar_books_targets", plans.similar_books_targets, plans.SIMILAR_BOOKS_TARGETS_SQL),
     ("similar_books", plans.similar_books, plans.SIMILAR_BOOKS_SQL),
     ("reader_training_rows", plans.reader_training_rows, plans.READER_TRAINING_ROWS_SQL),
     ("reader_rating_summary", plans.reader_rating_summary, plans.READER_RATING_SUMMARY_SQL),
@@ -63,3 +64,20 @@ def test_reader_top_books_brute_force(spark, sf_dir):
     expected = [b for _, b in sorted(preds)[:25]]
     got = [r.book_id for r in sorted((r for r in top if r.reader_id == reader), key=lambda r: r.rank)]
     assert got == expected
+
+
+def test_reader_model_error_by_hand(spark):
+    """Every book is predicted once, by a fit on the reader's books in the other folds."""
+    rng = np.random.default_rng(5)
+    books = [(1, book, float(rng.integers(1, 10)), rng.random(3).tolist(), [f"author={book % 3}"]) for book in range(12)]
+    rows = spark.createDataFrame(books + [(2, 1, 5.0, [0.0] * 3, [])], "reader_id long, book_id long, label double, "
+                                 "features array<double>, indicators array<string>")
+    found = linear.cross_validated_error(rows).collect()
+    assert [row.reader_id for row in found] == [1]
+    x = np.array([[*features, *[float(name == f"author={a}") for a in range(3)]] for _, _, _, features, (name,) in books])
+    y, fold, errors = np.array([book[2] for book in books]), np.arange(12) % 5, []
+    for part in range(5):
+        seen = fold != part
+        w = np.linalg.pinv(x[seen] - x[seen].mean(axis=0), rcond=1e-10) @ (y[seen] - y[seen].mean())
+        errors += list((x[~seen] - x[seen].mean(axis=0)) @ w + y[seen].mean() - y[~seen])
+    assert found[0].rmse_model == pytest.approx(np.sqrt(np.mean(np.square(errors))))

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from tessera.operators import matvec
+from tessera.operators.ratings import clean_ratings
 from tessera.plans import books as book_plans
 from tessera.sources import files, sinks
 
@@ -70,6 +71,39 @@ def test_read_tagged_records(spark):
     assert sorted(got) == ["<page>a</page>", "<page>b</page>"]
 
 
+@pytest.fixture(params=["134217728", "40"], ids=["whole", "split"])
+def split_bytes(spark, request):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in names]
+    spark.conf.set(names[0], request.param)
+    spark.conf.set(names[1], "1")
+    yield
+    for name, value in zip(names, before):
+        spark.conf.set(name, value)
+
+
+def test_text_before_the_first_tag_is_no_record(spark, split_bytes):
+    folder = _folder()
+    # made-up dump files: one starts in the middle of a record, one has many records, one has none
+    _write(f"{folder}/1.xml", b"tail of a record</page> <page>a</page> between</page><page>cut")
+    _write(f"{folder}/2.xml", b"<page>0</page>" + b"".join(b"\n<page>%d</page>" % n for n in range(1, 30)))
+    _write(f"{folder}/3.xml", b"nothing</page>")
+    rows = files.read_tagged_records(spark, folder).orderBy("file_id", "pos").collect()
+    assert [row.xml for row in rows] == ["<page>a</page>", *[f"<page>{n}</page>" for n in range(30)]]
+
+
+def test_rating_log_keeps_the_line_order(spark, split_bytes):
+    folder = _folder()
+    # made-up rating lines; the last three cannot be read
+    lines = [f"{n % 3}::7::{n % 5 + 0.5}::{1000 + n}" for n in range(60)] + ["1::2::3", "1::::3.0::5", "1::2::x::5"]
+    _write(f"{folder}/ratings.dat", "\n".join(lines).encode())
+    log = files.read_rating_log(spark, folder)
+    assert [row.line for row in log.orderBy("seq").collect()] == lines
+    assert [row.line for row in log.where("rejected").orderBy("seq").collect()] == lines[-3:]
+    current = clean_ratings(log.where("not rejected")).collect()
+    assert {row.user_id: row.ts for row in current} == {0: 1057, 1: 1058, 2: 1059}
+
+
 def test_pairs_round_trip_sorted(spark):
     out = f"{_folder()}/pairs"
     df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "word STRING, n BIGINT")
