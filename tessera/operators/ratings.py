@@ -67,12 +67,16 @@ def key_ratings(ratings: DataFrame, id_offset: int = 1) -> DataFrame:
 
 def validate_lines(log: DataFrame, low: float = 0.0, high: float = 5.0) -> DataFrame:
     """Every distinct line with ``status`` ok/rejected and the first failing check as ``reason``."""
+    return with_status(distinct_lines(log), low, high)
+
+
+def with_status(lines: DataFrame, low: float = 0.0, high: float = 5.0) -> DataFrame:
+    """Add ``status`` and ``reason`` to every line, replays included."""
     reason = (F.when(F.col("movie_id").isNull(), "null_movie")
               .when(F.col("rating").isNull(), "null_rating")
               .when(F.col("ts").isNull(), "null_ts")
               .when(~in_range(F.col("rating"), low, high), "rating_range"))
-    return (distinct_lines(log)
-            .select(*LOG_COLUMNS, reason.alias("reason"))
+    return (lines.select(*LOG_COLUMNS, reason.alias("reason"))
             .select(*LOG_COLUMNS,
                     F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"),
                     "reason"))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as ops
 from tessera.plans.common import ACCEPTED_LINES_CTE, CLEAN_RATINGS_CTE
-from tessera.session import checkpoint_root
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
 DAY = 86400
+LINES_PER_RUN = 1_000_000
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,61 +200,24 @@ FROM pm JOIN g ON pm.movie_id = g.movie_id WHERE genre <> '(no genres listed)' G
 
 
 # --- late_rating_report -----------------------------------------------------------------
-def _running_max_before(ranged: DataFrame, carry: dict[int, int | None]) -> DataFrame:
-    """Per range partition: the largest ``ts`` among earlier ``seq`` values (carry-in included)."""
-
-    def run(batches):
-        best = None
-        first = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if first:
-                best = carry.get(int(pdf["_part"].iloc[0]))
-                first = False
-            ts = pdf["ts"].to_numpy(dtype="int64")
-            cum = np.maximum.accumulate(ts).astype("float64")
-            prev = np.empty(len(ts), dtype="float64")
-            prev[0] = np.nan if best is None else best
-            prev[1:] = cum[:-1]
-            if best is not None:
-                prev[1:] = np.maximum(prev[1:], best)
-            top = int(ts.max())
-            best = top if best is None else max(best, top)
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype="int64"), "ts": ts,
-                                "prev_max": pd.Series(prev).astype("Int64")})
-
-    return ranged.mapInPandas(run, "seq BIGINT, ts BIGINT, prev_max BIGINT")
-
-
 def late_rating_report(spark: SparkSession, data_dir: str, allowance: int = DAY) -> DataFrame:
     """Per UTC day: accepted lines, lines late by more than ``allowance`` seconds, and the largest delay.
 
-    "Late" compares a line's ``ts`` with the running maximum over all earlier ``seq``.
-    That is a prefix maximum in ``seq`` order, computed without a global window: lines are
-    range-partitioned by ``seq`` (checkpointed, so the sampled ranges are drawn once), each
-    partition's maximum is combined into a carry-in on the driver (one value per
-    partition), and each partition then runs its own cumulative maximum.
+    "Late" compares a line's ``ts`` with the maximum over all earlier ``seq``. Lines are cut into runs of
+    consecutive ``seq``: each run has its own running maximum, and one row per run carries the maximum
+    of all runs before it, so no task sorts the whole log.
     """
-    checkpoint_root(spark)
-    acc = ops.accepted_lines(rating_log(spark, data_dir)).select("seq", "ts")
-    ranged = (acc.repartitionByRange("seq").sortWithinPartitions("seq")
-              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
-    maxima = sorted((r["_part"], r["m"]) for r in
-                    ranged.groupBy("_part").agg(F.max("ts").alias("m")).collect())
-    carry: dict[int, int | None] = {}
-    best = None
-    for part, m in maxima:
-        carry[part] = best
-        best = m if best is None else max(best, m)
-    flagged = _running_max_before(ranged, carry)
-    gap = F.col("prev_max") - F.col("ts")
-    late = gap > allowance
-    return (flagged.withColumn("day_start", F.col("ts") - F.pmod(F.col("ts"), F.lit(DAY)))
-            .groupBy("day_start")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count(F.when(late, True)).alias("n_late"),
-                 F.max(F.when(late, gap)).alias("max_delay")))
+    lines = ops.accepted_lines(rating_log(spark, data_dir)).select(
+        "seq", "ts", F.floor(F.col("seq") / LINES_PER_RUN).alias("run"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    runs = lines.groupBy("run").agg(F.max("ts").alias("top")).select(
+        "run", F.max("top").over(before.orderBy("run")).alias("carried"))
+    inside = F.max("ts").over(before.partitionBy("run").orderBy("seq"))
+    gap = F.greatest("inside", "carried") - F.col("ts")
+    late = F.when(gap > allowance, gap)
+    return (lines.withColumn("inside", inside).join(runs, "run")
+            .groupBy((F.col("ts") - F.pmod(F.col("ts"), F.lit(DAY))).alias("day_start"))
+            .agg(F.count("*").alias("n_lines"), F.count(late).alias("n_late"), F.max(late).alias("max_delay")))
 
 
 LATE_RATING_REPORT_SQL = f"""
@@ -281,8 +242,6 @@ MOVIE_TITLES_SQL = "SELECT movie_id, title FROM movies"
 # --- liked_movies -----------------------------------------------------------------------
 def liked_movies(spark: SparkSession, data_dir: str, value: float = 5.0) -> DataFrame:
     """Each user's current ratings equal to ``value``; the lowest movie id is the seed."""
-    from pyspark.sql import Window
-
     liked = current_ratings(spark, data_dir).where(F.col("rating") == value).select("user_id", "movie_id")
     w = Window.partitionBy("user_id")
     return liked.withColumn("is_seed", F.col("movie_id") == F.min("movie_id").over(w))

@@ -73,8 +73,8 @@ def start_rating_upsert(lines: DataFrame, out: str, checkpoint: str) -> list[Str
                     F.max("seq").alias("seq")))
     q1 = (current.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/current"))
           .option("checkpointLocation", f"{checkpoint}/current").trigger(availableNow=True).start())
-    validated = rops.validate_lines(lines)  # stateless per line; dedup follows
-    rejected = validated.where("status = 'rejected'").dropDuplicates(["seq"])
+    # Only rejected lines are remembered to tell replays, not the whole log.
+    rejected = rops.with_status(lines).where("status = 'rejected'").dropDuplicates(["seq"])
     q2 = (rejected.writeStream.outputMode("append").format("parquet")
           .option("path", f"{out}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
           .trigger(availableNow=True).start())
