@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tessera.session import local_frame
 
 
+#: Matches of one text are placed in blocks of this many, since an array is copied whenever it grows.
+BLOCK_MATCHES = 256
+
+
 @dataclass(frozen=True)
 class Rule:
     """``group`` of a match must have at least ``least`` characters, or the match is dropped."""
@@ -90,6 +94,7 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
     kind = "struct<start:int,order:int,kind:string,end:int>"
+    none = F.array().cast(f"array<{kind}>").alias("spans")
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -97,8 +102,17 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(F.length(piece["value"]) >= rule.least, F.concat(
             state["spans"], F.array(span.cast(kind)))).otherwise(state["spans"]).alias("spans"))
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans")),
-                       step, lambda state: state["spans"])
+
+    def add_block(state: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(state["at"].alias("at"), none), step, lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["spans"], done["spans"]).alias("spans")))
+
+    def place(found: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK_MATCHES)),
+                             lambda first: F.slice(found, first, F.lit(BLOCK_MATCHES)))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none), add_block, lambda state: state["spans"])
+    # The one-element array gives the pieces a name, so that they are found once and not for every block.
+    return F.transform(F.array(pieces), place)[0]
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
