@@ -16,7 +16,7 @@ from tessera.operators import ratings as rops
 from tessera.plans.books import N_FEATURES, book_tfidf
 from tessera.plans.common import CLEAN_RATINGS_CTE
 from tessera.plans.ratings import current_ratings, liked_movies
-from tessera.session import is_complete, local_frame, state_dir
+from tessera.session import is_complete, local_frame, new_state_dir, state_dir
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table, table_path
 
@@ -330,11 +330,14 @@ def movie_clusters(spark: SparkSession, data_dir: str, k: int | None = None, see
 
 
 # --- cluster recommendations ------------------------------------------------------------
-def recommend_same_cluster(seeds: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every labelled movie in the cluster of each user's seed movie, seed included."""
-    seed_cluster = seeds.join(labels, "movie_id").select("user_id", F.col("movie_id").alias("seed_id"), "cluster_id")
-    return (seed_cluster.join(labels, "cluster_id")
-            .select("user_id", "movie_id", "cluster_id", (F.col("movie_id") == F.col("seed_id")).alias("is_seed")))
+def seed_clusters(seeds: DataFrame, labels: DataFrame) -> DataFrame:
+    """The cluster of each user's seed movie: ``(user_id, seed_id, cluster_id)``."""
+    return seeds.join(labels, "movie_id").select("user_id", F.col("movie_id").alias("seed_id"), "cluster_id")
+
+
+def expand_clusters(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row for each of ``users`` and each of ``movies`` in the user's cluster, the seed marked by ``is_seed``."""
+    return users.join(movies, "cluster_id").withColumn("is_seed", F.col("movie_id") == F.col("seed_id"))
 
 
 def same_cluster_movies(spark: SparkSession, data_dir: str, n_clusters: int = 7) -> DataFrame:
@@ -342,7 +345,7 @@ def same_cluster_movies(spark: SparkSession, data_dir: str, n_clusters: int = 7)
     seeds = liked_movies(spark, data_dir).where("is_seed").select("user_id", "movie_id")
     labels = read_table(spark, data_dir, "movie_features").select(
         "movie_id", F.pmod(F.col("movie_id"), F.lit(n_clusters)).cast("int").alias("cluster_id"))
-    return recommend_same_cluster(seeds, labels)
+    return expand_clusters(seed_clusters(seeds, labels), labels).select("user_id", "movie_id", "cluster_id", "is_seed")
 
 
 SAME_CLUSTER_MOVIES_SQL = f"""
@@ -353,18 +356,33 @@ SELECT s.user_id, l2.movie_id, l2.cluster_id, l2.movie_id = s.seed AS is_seed
 FROM seeds s JOIN lab l1 ON s.seed = l1.movie_id JOIN lab l2 ON l1.cluster_id = l2.cluster_id"""
 
 
-def content_cluster_recommendations(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    """Scale, cross-validate k, cluster movies and recommend each seed's cluster, with titles."""
+def write_content_recommendations(spark: SparkSession, data_dir: str, out_path: str, k: int | None = None) -> None:
+    """Scale, cross-validate k, cluster the movies and save what each user's seed movie leads to.
+
+    ``user_clusters`` has one row per user and ``cluster_movies`` one per movie with its title, so
+    the output grows with users plus movies; :func:`read_content_recommendations` joins them.
+    """
     labels = movie_clusters(spark, data_dir, k).select("movie_id", "cluster_id")
     seeds = liked_movies(spark, data_dir).where("is_seed").select("user_id", "movie_id")
     titles = read_table(spark, data_dir, "movies").select("movie_id", "title")
-    return (recommend_same_cluster(seeds, labels).join(titles, "movie_id", "left")
-            .select("user_id", "movie_id", "cluster_id", "title"))
+    write_table(seed_clusters(seeds, labels), f"{out_path}/user_clusters")
+    write_table(labels.join(titles, "movie_id", "left"), f"{out_path}/cluster_movies")
 
 
-def write_content_recommendations(spark: SparkSession, data_dir: str, out_path: str, k: int | None = None) -> None:
-    """Run the content recommender and save its recommendations, replacing earlier output."""
-    write_table(content_cluster_recommendations(spark, data_dir, k), out_path)
+def read_content_recommendations(spark: SparkSession, path: str, users: DataFrame | None = None) -> DataFrame:
+    """The movies in the cluster of each user's seed, from saved tables, for the ``user_id`` in ``users`` or for all."""
+    chosen = spark.read.parquet(f"{path}/user_clusters")
+    if users is not None:
+        chosen = chosen.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return expand_clusters(chosen, spark.read.parquet(f"{path}/cluster_movies")).select(
+        "user_id", "movie_id", "cluster_id", "title")
+
+
+def content_cluster_recommendations(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """The movies in the cluster of each user's seed movie, with titles; the saved tables stay in the checkpoint folder."""
+    path = new_state_dir(spark, "content_recommendations")
+    write_content_recommendations(spark, data_dir, path, k)
+    return read_content_recommendations(spark, path)
 
 
 # --- TF-IDF book clusters ---------------------------------------------------------------

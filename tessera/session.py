@@ -91,6 +91,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the fully written folders under ``path``, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    return sorted(name for status in found if is_complete(spark, f"{path}/{(name := status.getPath().getName())}"))
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

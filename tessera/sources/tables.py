@@ -34,19 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over the cluster's parallelism when a scan yields fewer partitions.
+def read_text_table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Scan a table of large text rows and deal the rows out by ``key``.
 
-    Text tables hold few, very large rows (whole books, whole dump files); a single row
-    group would otherwise tokenise everything in one task. Large multi-file inputs
-    already have enough splits and are returned unchanged.
+    Whole books or dump files are few and long, and a file's row group, which one task reads,
+    can hold very many of them. Their processing costs far more than moving them once; adaptive
+    execution sets the number of partitions by their size.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
-
-
-def read_text_table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Scan a table of large text rows and spread it over the available task slots."""
-    return spread(read_table(spark, data_dir, name), key)
+    return read_table(spark, data_dir, name).repartition(key)

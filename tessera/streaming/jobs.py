@@ -5,10 +5,10 @@ checkpoint folder, and can be stopped and restarted: the file source remembers w
 files it has committed, so a restart never counts a file twice.
 
 Keyed results (current ratings, per-movie statistics, per-word counts) are held in the
-streaming state store and emitted in ``update`` mode; each micro-batch writes the keys
-it changed into a folder named after its epoch, overwriting that folder if the batch
-is retried, so a rerun of an epoch is idempotent. :func:`latest_per_key` reads the
-result table as the newest row of every key.
+streaming state store and emitted in ``update`` mode. Each micro-batch writes the keys it
+changed into a folder named after its epoch, and regularly all changes are merged into a
+table with one row per key. A retried batch overwrites its own folders, so it counts once.
+:func:`latest_per_key` reads the last merged table and the few changes after it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import graph
 from tessera.operators import ratings as rops
 from tessera.operators import text as tops
+from tessera.session import complete_folders
 from tessera.sources.tables import TABLE_SCHEMAS
 
-DAY_SECONDS = 86400
+EPOCH_FOLDER = "epoch={:08d}"
+#: Micro-batches between two merges of a keyed table.
+MERGE_EVERY = 16
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -38,10 +41,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
     return reader.parquet(f"{folder}/{name}*.parquet")
 
 
-def _epoch_writer(out: str) -> Callable[[DataFrame, int], None]:
+def _upsert_writer(out: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out}/epoch={epoch:08d}"))
+        batch.write.mode("overwrite").parquet(f"{out}/updates/{EPOCH_FOLDER.format(epoch)}")
+        if (epoch + 1) % MERGE_EVERY == 0:
+            merged = latest_per_key(batch.sparkSession, out, keys, before=epoch)
+            merged.write.mode("overwrite").parquet(f"{out}/merged/{EPOCH_FOLDER.format(epoch)}")
     return write
 
 
@@ -52,11 +57,22 @@ def run_until_done(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest written row of every key across the epoch folders under ``out``."""
-    updates = spark.read.parquet(out)
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("_epoch")).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The newest row of every key: the last merged table with all later changes.
+
+    With ``before``, tables merged in that epoch or later are not used. Folders up to the last
+    merged epoch are never read again and may be archived.
+    """
+    rows = spark.read.parquet(f"{out}/updates")
+    columns = [name for name in rows.columns if name not in (*keys, "epoch")]
+    merged = [name for name in complete_folders(spark, f"{out}/merged")
+              if before is None or name < EPOCH_FOLDER.format(before)]
+    if merged:
+        epoch = int(merged[-1].removeprefix("epoch="))
+        base = spark.read.parquet(f"{out}/merged/{merged[-1]}").withColumn("epoch", F.lit(epoch))
+        rows = rows.where(F.col("epoch") > epoch).unionByName(base)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "epoch").alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{name}").alias(name) for name in columns])
 
 
 # --- ratings ----------------------------------------------------------------------------
@@ -71,7 +87,7 @@ def start_rating_upsert(lines: DataFrame, out: str, checkpoint: str) -> list[Str
     current = (valid.groupBy("user_id", "movie_id")
                .agg(F.max_by("rating", "seq").alias("rating"), F.max_by("ts", "seq").alias("ts"),
                     F.max("seq").alias("seq")))
-    q1 = (current.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/current"))
+    q1 = (current.writeStream.outputMode("update").foreachBatch(_upsert_writer(f"{out}/current", ["user_id", "movie_id"]))
           .option("checkpointLocation", f"{checkpoint}/current").trigger(availableNow=True).start())
     # Only rejected lines are remembered to tell replays, not the whole log.
     rejected = rops.with_status(lines).where("status = 'rejected'").dropDuplicates(["seq"])
@@ -82,7 +98,7 @@ def start_rating_upsert(lines: DataFrame, out: str, checkpoint: str) -> list[Str
 
 
 def current_ratings_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/current", ["user_id", "movie_id"], ["rating", "ts", "seq"])
+    return latest_per_key(spark, f"{out}/current", ["user_id", "movie_id"])
 
 
 def start_movie_stats(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -90,12 +106,12 @@ def start_movie_stats(lines: DataFrame, out: str, checkpoint: str) -> StreamingQ
     accepted = lines.where(rops.fields_present() & rops.in_range(F.col("rating"))).dropDuplicates(["seq"])
     stats = accepted.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("rating").alias("sum_rating"),
                                              F.max("ts").alias("last_ts"))
-    return (stats.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/stats"))
+    return (stats.writeStream.outputMode("update").foreachBatch(_upsert_writer(f"{out}/stats", ["movie_id"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def movie_stats_table(spark: SparkSession, out: str) -> DataFrame:
-    t = latest_per_key(spark, f"{out}/stats", ["movie_id"], ["n_lines", "sum_rating", "last_ts"])
+    t = latest_per_key(spark, f"{out}/stats", ["movie_id"])
     return t.select("movie_id", "n_lines", "sum_rating", (F.col("sum_rating") / F.col("n_lines")).alias("mean_rating"),
                     "last_ts")
 
@@ -114,12 +130,12 @@ def start_daily_ratings(lines: DataFrame, out: str, checkpoint: str, lateness_da
     per_user = (accepted.groupBy(F.window("event_time", "1 day").alias("w"), "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
                 .select(F.unix_timestamp(F.col("w.start")).alias("day_start"), "user_id", "n", "s"))
-    return (per_user.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/day_user"))
+    return (per_user.writeStream.outputMode("update").foreachBatch(_upsert_writer(f"{out}/day_user", ["day_start", "user_id"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def daily_ratings_table(spark: SparkSession, out: str) -> DataFrame:
-    per_user = latest_per_key(spark, f"{out}/day_user", ["day_start", "user_id"], ["n", "s"])
+    per_user = latest_per_key(spark, f"{out}/day_user", ["day_start", "user_id"])
     return per_user.groupBy("day_start").agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
                                              (F.sum("s") / F.sum("n")).alias("mean_rating"))
 
@@ -129,12 +145,12 @@ def start_word_count(books: DataFrame, stop_words: DataFrame | None, out: str, c
     """Running word counts over book files as they arrive; stop words are a static list."""
     tokens = tops.remove_stop_words(tops.book_tokens(books), stop_words)
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(f"{out}/counts"))
+    return (counts.writeStream.outputMode("update").foreachBatch(_upsert_writer(f"{out}/counts", ["word"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def word_count_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/counts", ["word"], ["n"])
+    return latest_per_key(spark, f"{out}/counts", ["word"])
 
 
 def start_wiki_links(dumps: DataFrame, out: str, checkpoint: str) -> StreamingQuery:

@@ -82,5 +82,9 @@ def test_rank_and_content_writers(spark, sf_dir):
     ranks = spark.read.parquet(f"{out}/ranks")
     assert abs(sum(r["rank"] for r in ranks.collect()) - 1.0) < 1e-9
     clusters.write_content_recommendations(spark, sf_dir, f"{out}/content", k=3)
-    recs = spark.read.parquet(f"{out}/content")
+    movies = spark.read.parquet(f"{out}/content/cluster_movies")
+    users = spark.read.parquet(f"{out}/content/user_clusters").limit(5)
+    recs = clusters.read_content_recommendations(spark, f"{out}/content", users).cache()
     assert recs.groupBy("user_id").agg(F.countDistinct("cluster_id").alias("c")).where("c > 1").count() == 0
+    assert recs.count() == users.join(movies, "cluster_id").count()
+    assert recs.join(users, "user_id", "left_anti").count() == 0

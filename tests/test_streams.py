@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import streams
+from tessera.session import complete_folders
 from tessera.sources.tables import table_path
 from tessera.streaming import jobs
 from tests.conftest import assert_same_rows
@@ -66,6 +67,22 @@ def test_rating_streams_split_and_restart(spark, sf_dir, duck, start, table, sql
     assert_same_rows(table(spark, out).toPandas(), duck.sql(sql).df())
 
 
+def test_changes_are_merged_into_one_row_per_key(spark, sf_dir, duck, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    folder, files = _split_table(sf_dir, "movie_ratings", 5)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for f in files:
+        _arrive(folder, f)
+    jobs.run_until_done(jobs.start_movie_stats(jobs.read_table_stream(spark, folder, "movie_ratings", 1), out, ckpt))
+    assert complete_folders(spark, f"{out}/stats/merged") == ["epoch=00000001", "epoch=00000003"]
+    merged = spark.read.parquet(f"{out}/stats/merged/epoch=00000003")
+    assert merged.count() == merged.select("movie_id").distinct().count()
+    # Changes from before the last merge are not needed any more.
+    for epoch in range(4):
+        merged.limit(0).write.mode("overwrite").parquet(f"{out}/stats/updates/epoch={epoch:08d}")
+    assert_same_rows(jobs.movie_stats_table(spark, out).toPandas(), duck.sql(streams.STREAMING_MOVIE_STATS_SQL).df())
+
+
 def test_word_count_and_links_match_batch(spark, sf_dir, compare):
     compare(streams.streaming_word_count(spark, sf_dir), streams.STREAMING_WORD_COUNT_SQL)
     compare(streams.streaming_wiki_links(spark, sf_dir), streams.STREAMING_WIKI_LINKS_SQL)
