@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Items are cut into pieces of at most this many words; a passage has twice as many and starts at every piece length.
+#: Items are cut into even pieces of at most this many words; a passage has twice as many and starts at every piece length.
 PIECE_WORDS = 64
 BLOCK_PIECES = 8
 K1, B = 1.2, 0.75
@@ -71,8 +71,8 @@ class ItemIndex:
     unlisted: np.ndarray
     threshold: float
 
-    def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
-        """Items with a passage at or above the threshold: item number to best score and passage."""
+    def search(self, words: list[bytes]) -> dict[int, dict[int, float]]:
+        """Items with passages at or above the threshold: item number to the start and score of each passage."""
         number = self.terms.get
         ids = np.fromiter((number(word, -1) for word in words), np.int64, len(words))
         at = np.flatnonzero(ids >= 0)
@@ -84,28 +84,36 @@ class ItemIndex:
         keys, owner = np.unique(np.concatenate([keys, keys - len(self.unlisted)]), return_inverse=True)
         bounds = np.bincount(owner, np.tile(self.highest[postings], 2), len(keys)) + self.unlisted[
             keys % len(self.unlisted)]
-        found: dict[int, tuple[float, int]] = {}
+        found: dict[int, dict[int, float]] = {}
         for key in keys[bounds >= self.threshold - 1e-9]:
             passage, block = key // len(self.unlisted) - 1, key % len(self.unlisted)
-            start = max(0, passage) * PIECE_WORDS
+            start = int(max(0, passage)) * PIECE_WORDS
             terms = set(words[start:(passage + 2) * PIECE_WORDS])
             for item, weights in self.pieces[block * BLOCK_PIECES:(block + 1) * BLOCK_PIECES]:
                 score = sum(weight for term, weight in weights.items() if term in terms)
-                if score >= self.threshold and score > found.get(item, (0.0, 0))[0]:
-                    found[item] = (score, int(start))
+                if score >= self.threshold:
+                    passages = found.setdefault(item, {})
+                    passages[start] = max(score, passages.get(start, 0.0))
         return found
 
     def leaks(self, text: str | None, question_share: float, answer_share: float) -> list[dict]:
-        """The items whose question and answer both stand in the text, with score and overlaps."""
+        """The items whose question and answer stand together in the text, with score and overlaps.
+
+        Each passage found is verified, best first, until one holds both: a text can quote a
+        question alone and repeat it with its answer later.
+        """
         words, verified = plain_words(text), []
-        for number, (score, start) in self.search(words).items() if words else ():
+        for number, passages in self.search(words).items() if words else ():
             item, question, answer = self.items[number]
             reach = len(question) + len(answer)
-            near = words[max(0, start - reach):start + 2 * PIECE_WORDS + reach]
-            pairs = set(zip(near, near[1:]))
-            asked, answered = overlap(question, pairs), overlap(answer, pairs)
-            if asked >= question_share and answered >= answer_share:
-                verified.append({"item_id": item, "score": score, "question_overlap": asked, "answer_overlap": answered})
+            for start, score in sorted(passages.items(), key=lambda passage: (-passage[1], passage[0])):
+                near = words[max(0, start - reach):start + 2 * PIECE_WORDS + reach]
+                pairs = set(zip(near, near[1:]))
+                asked, answered = overlap(question, pairs), overlap(answer, pairs)
+                if asked >= question_share and answered >= answer_share:
+                    verified.append({"item_id": item, "score": score, "question_overlap": asked,
+                                     "answer_overlap": answered})
+                    break
         return sorted(verified, key=lambda leak: leak["item_id"])
 
 
@@ -116,8 +124,9 @@ def build_index(items: list[tuple[int, str]], frequency: dict[bytes, int], total
     pieces, unlisted, listed = [], [], {}
     for number, (_, question, answer) in enumerate(parts):
         words = question + answer
-        for at in range(0, len(words), PIECE_WORDS):
-            counts = Counter(words[at:at + PIECE_WORDS])
+        needed = -(-len(words) // PIECE_WORDS)
+        for at in range(needed):
+            counts = Counter(words[at * len(words) // needed:(at + 1) * len(words) // needed])
             length = K1 * (1 - B + B * counts.total() / mean_words)
             weights = {word: math.log(1 + (total - frequency[word] + 0.5) / (frequency[word] + 0.5))
                        * count * (K1 + 1) / (count + length) for word, count in counts.items()}

@@ -37,3 +37,12 @@ def test_question_and_answer_must_both_occur(spark, make_docs):
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3, 5, 6, 7]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_later_copy_counts_when_an_earlier_passage_scores_as_high(spark, make_docs):
+    long_item = " ".join(f"word{at}" for at in range(60)) + ". So this one ends in the"
+    benchmark = spark.createDataFrame([(1, f"{QUESTION} {ANSWER}"), (2, long_item)], "item_id int, text string")
+    edited = f"{QUESTION} {ANSWER}".replace("old", "ancient")
+    docs = make_docs([(1, f"{QUESTION} {FILLER * 4}{edited} {FILLER}"), (2, f"{FILLER * 40}{long_item} {FILLER}"),
+                      (3, f"{QUESTION} {FILLER * 4}{QUESTION}")])
+    assert sorted((row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect()) == [(1, 1), (2, 2)]
