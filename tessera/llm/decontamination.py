@@ -51,9 +51,28 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return words[:len(words) // 2], words[len(words) // 2:]
 
 
+def follows(word: bytes, part: list[bytes], passage: list[bytes]) -> bool:
+    """Whether ``word`` stands directly after a copy of ``part`` in the passage.
+
+    The copy may be edited at its end: after its last known pair of neighbours, up to twice as
+    many words as are missing may come first.
+    """
+    if not part:
+        return word in passage
+    places: dict[tuple[bytes, bytes], list[int]] = {}
+    for at, pair in enumerate(zip(passage, passage[1:])):
+        places.setdefault(pair, []).append(at + 2)
+    if (part[-1], word) in places:
+        return True
+    for missing, pair in enumerate(zip(part[-2::-1], part[:0:-1])):
+        if pair in places:
+            return any(word in passage[end:end + 2 * missing + 1] for end in places[pair])
+    return False
+
+
 def overlap(part: list[bytes], pairs: set[tuple[bytes, bytes]]) -> float:
     """Share of the words of ``part`` that stand beside the same neighbour in the passage."""
-    if len(part) < 2:
+    if not part:
         return 1.0
     found = [pair in pairs for pair in zip(part, part[1:])]
     return sum(a or b for a, b in zip([False, *found], [*found, False])) / len(part)
@@ -110,6 +129,11 @@ class ItemIndex:
                 near = words[max(0, start - reach):start + 2 * PIECE_WORDS + reach]
                 pairs = set(zip(near, near[1:]))
                 asked, answered = overlap(question, pairs), overlap(answer, pairs)
+                # A single word has no neighbour in its own part, so its place beside the other part counts.
+                if len(answer) == 1:
+                    answered = float(follows(answer[0], question, near))
+                if len(question) == 1:
+                    asked = float(follows(question[0], answer[::-1], near[::-1]))
                 if asked >= question_share and answered >= answer_share:
                     verified.append({"item_id": item, "score": score, "question_overlap": asked,
                                      "answer_overlap": answered})

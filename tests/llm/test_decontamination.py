@@ -46,3 +46,12 @@ def test_a_later_copy_counts_when_an_earlier_passage_scores_as_high(spark, make_
     docs = make_docs([(1, f"{QUESTION} {FILLER * 4}{edited} {FILLER}"), (2, f"{FILLER * 40}{long_item} {FILLER}"),
                       (3, f"{QUESTION} {FILLER * 4}{QUESTION}")])
     assert sorted((row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect()) == [(1, 1), (2, 2)]
+
+
+def test_a_part_of_one_word_must_stand_beside_the_other_part(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, f"{QUESTION} Lorne."), (2, "Lorne? Mind the low bridge behind the mill")],
+                                      "item_id int, text string")
+    docs = make_docs([(1, f"{FILLER}{QUESTION} {FILLER}"), (2, f"{FILLER}{QUESTION} Lorne. {FILLER}"), (3, f"Lorne {FILLER}{QUESTION}"),
+                      (4, f"{FILLER}{QUESTION.replace('north', 'south')} Lorne. {FILLER}"),
+                      (5, f"{FILLER}Mind the low bridge behind the mill"), (6, f"{FILLER}Lorne: mind the low bridge behind the mill")])
+    assert sorted((row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect()) == [(2, 1), (4, 1), (6, 2)]
