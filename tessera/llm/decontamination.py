@@ -35,16 +35,24 @@ UNLISTED_SHARE = 0.4
 #: An index larger than this is divided, and each part is sent to the executors on its own.
 INDEX_BYTES = 32 << 20
 SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+#: Characters of scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+#: Punctuation of these scripts.
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Lower-cased words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
+    """Lower-cased words without ASCII punctuation; in scripts without spaces each character is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", WIDE_MARKS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The last sentence counts as the answer; a single sentence is cut in the middle."""
-    parts = [words for sentence in re.split(r"(?<=[.!?])\s+", text) if (words := plain_words(sentence))]
+    parts = [words for sentence in re.split(r"(?<=[.!?])\s+|(?<=[。！？])", text) if (words := plain_words(sentence))]
     if len(parts) > 1:
         return [word for part in parts[:-1] for word in part], parts[-1]
     words = parts[0]

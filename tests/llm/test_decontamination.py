@@ -55,3 +55,11 @@ def test_a_part_of_one_word_must_stand_beside_the_other_part(spark, make_docs):
                       (4, f"{FILLER}{QUESTION.replace('north', 'south')} Lorne. {FILLER}"),
                       (5, f"{FILLER}Mind the low bridge behind the mill"), (6, f"{FILLER}Lorne: mind the low bridge behind the mill")])
     assert sorted((row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect()) == [(2, 1), (4, 1), (6, 2)]
+
+
+def test_text_without_spaces_is_searched_by_character(spark, make_docs):
+    item = "Lorne！哪条河在北转之前流过有七座磨坊的老城？洛恩河流过那里。"
+    other = "今天天气很好，我们去公园散步，然后回家吃晚饭。"
+    docs = make_docs([(1, f"{other * 9}{item}{other}"), (2, other * 9), (3, f"{other}{item.split('？')[0]}？{other}")])
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert [(row["doc_id"], row["item_id"]) for row in found.collect()] == [(1, 1)]
