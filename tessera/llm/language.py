@@ -167,6 +167,11 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    return pd.Series([text is not None and LETTER.search(text) is not None for text in texts], dtype=bool)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One document in four, by checksum of its id, never trains a model (false for a null id)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
@@ -187,7 +192,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose text has a recognisable language, with all columns.
 
-    Null texts and texts without a letter are rejected.
+    Null texts and texts without a letter are rejected. If no document tells its language, there
+    is nothing to learn from, and all other texts stay.
     """
     model = fit_language_model(docs.where(~is_held_out(F.col("doc_id"))))
+    if not model.families:
+        return docs.where(has_letters("text"))
     return docs.where(predict_language(F.col("text"), model)["lang"] != UNKNOWN)

@@ -26,3 +26,10 @@ def test_nothing_to_learn_from(make_docs):
     docs = make_docs({1: "some words"}, lang=None)
     assert identify_languages(docs).select("lang_pred").first()[0] == "und"
     assert identify_languages(docs.where(F.lit(False))).count() == 0
+
+
+def test_unlabelled_documents_are_kept(make_docs):
+    docs = make_docs([(1, "some words"), (2, None), (3, ""), (4, "12 34 !!"), (5, "日本語"), (None, "more words")], lang=None)
+    kept = keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] or 0 for row in kept.collect()) == [0, 1, 5]
