@@ -8,17 +8,23 @@ different, and whoever holds the key can invert it.
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
-ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
-DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4})(?![\d/-]|\.\d)"
-CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\d)"
+ADDRESS = r"(?<!\d)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
+DATE = (r"(?<![\d/])(?<!\d[.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}|\d\d-\d\d-\d{4})"
+        r"(?![\d/]|[.-]\d)")
+CARD = (r"(?<!\d)(?<!\d[.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})"
+        r"(?!\d)")
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE])
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 ROUNDS = 8
+#: Month and day of the dates that can only be read month first, without the leap day.
+MONTH_FIRST = [f"{month:02d}{day}" for month in range(1, 13) for day in range(13, monthrange(2001, month)[1] + 1)]
 
 
 def _keyed_hash(key: str, number: Column, half: Column) -> Column:
@@ -52,7 +58,7 @@ def permute_characters(value: Column, key: str) -> Column:
     return _feistel(halves, turn, lambda state: F.concat(state["a"], state["b"]))
 
 
-def permute_pair(high: Column, low: Column, high_size: int, low_size: int, key: str, join) -> Column:
+def permute_pair(high: Column, low: Column, high_size: int | Column, low_size: int, key: str, join) -> Column:
     """Permute the pairs of numbers below ``high_size`` and ``low_size``; ``join`` takes the new pair."""
     def turn(half: Column, number: Column, other: Column) -> Column:
         step = F.conv(F.substring(_keyed_hash(key, number, other), 1, 12), 16, 10).cast("long")
@@ -99,9 +105,31 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, pseudonym).otherwise(value)
 
 
+def _month_first_date(value: Column, key: str) -> Column:
+    """Another day of the same century that can only be read month first; a leap day stays one."""
+    digits = _digits(value)
+    year = F.substring(digits, F.lit(5), F.lit(4)).cast("int")
+    days = F.array(*map(F.lit, MONTH_FIRST))
+
+    def moved(day: Column, number: Column) -> Column:
+        return _fill(value, F.concat(day, F.substring(digits, F.lit(5), F.lit(2)), F.lpad(number.cast("string"), 2, "0")))
+
+    # A century has 25 leap years if its first year is one, else 24.
+    first = F.when((year - year % 100) % 400 == 0, 0).otherwise(1)
+    leap_day = permute_pair(F.floor(year % 100 / 4) - first, F.lit(0), 25 - first, 1, key,
+                            lambda high, low: moved(F.lit("0229"), (high + first) * 4))
+    other_day = permute_pair(F.array_position(days, F.substring(digits, F.lit(1), F.lit(4))) - 1, year % 100,
+                             len(MONTH_FIRST), 100, key, lambda high, low: moved(F.get(days, high.cast("int")), low))
+    return (F.when(F.try_to_timestamp(digits, F.lit("MMddyyyy")).isNull(), value)
+            .when(digits.startswith("0229"), leap_day).otherwise(other_day))
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same century; a day that the calendar lacks makes the value no date."""
-    day_first = value.rlike(r"^\d\d\.")
+    """Another day of the same century; a day that the calendar lacks makes the value no date.
+
+    Dates that end in the year are read day first, or month first if that is the only way.
+    """
+    day_first = value.rlike(r"^\d\d\D")
     digits = _digits(value)
     day = F.when(day_first, F.try_to_timestamp(digits, F.lit("ddMMyyyy"))).otherwise(
         F.try_to_timestamp(digits, F.lit("yyyyMMdd"))).cast("date")
@@ -118,7 +146,8 @@ def _date(value: Column, key: str) -> Column:
                                 lambda high, low: moved(high * 487 + low))
     short_century = permute_pair(F.floor(number / 397), number % 397, 92, 397, key,
                                  lambda high, low: moved(high * 397 + low))
-    return F.when(day.isNull(), value).when(F.year(start) % 400 == 0, long_century).otherwise(short_century)
+    return F.when(day.isNull(), F.when(day_first, _month_first_date(value, key)).otherwise(value)).when(
+        F.year(start) % 400 == 0, long_century).otherwise(short_century)
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -37,3 +37,23 @@ def test_permutation_is_one_to_one_and_depends_on_the_key(make_docs):
     days = make_docs({at: f"1999-{at // 28 + 1:02d}-{at % 28 + 1:02d}" for at in range(330)})
     one, two = ({row["text"] for row in pseudonymise(days, key).collect()} for key in ("a", "b"))
     assert len(one) == len(two) == 330 and one != two
+
+
+def test_slash_dates_and_more_card_forms(spark, make_docs):
+    # Made-up dates and test numbers of card issuers.
+    texts = {1: "28/02/1985", 2: "28.02.1985", 3: "02/28/1985", 4: "02/29/1996", 5: "31/02/1985", 6: "3782 822463 10005",
+             7: "378282246310005", 8: "No.4111111111111111", 9: "No-4111111111111111", 10: "4111111111111111",
+             11: "1.4111111111111111", 12: "28-02-1985", 13: "13/13/1985", 14: "IP.192.0.2.17"}
+    got = {row["doc_id"]: row["text"] for row in pseudonymise(make_docs(texts), "key").collect()}
+    assert {at for at in texts if got[at] == texts[at]} == {5, 11, 13}
+    assert re.fullmatch(r"\d\d/\d\d/19\d\d", got[1]) and got[1].replace("/", ".") == got[2] == got[12].replace("-", ".")
+    assert re.fullmatch(r"(0[1-9]|1[0-2])/(1[3-9]|2\d|3[01])/19\d\d", got[3]) and re.fullmatch(r"02/29/19\d\d", got[4])
+    assert re.fullmatch(r"\d{4} \d{6} \d{5}", got[6]) and got[6].replace(" ", "") == got[7]
+    assert got[8][3:] == got[9][3:] == got[10]
+
+
+def test_month_first_dates_stay_different(make_docs):
+    dates = [f"{month:02d}/{day}/{year}" for year in (1999, 2000) for month in range(1, 13) for day in range(13, 29)]
+    dates += [f"02/29/{year}" for year in range(2000, 2100, 4)]
+    got = {row["text"] for row in pseudonymise(make_docs(dict(enumerate(dates))), "key").collect()}
+    assert len(got) == len(dates)
