@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (chat, decontamination, language, packing, pii, quality, secret_scan, sharding, simhash,
-                         toxicity)
+from tessera.llm import (chat, decontamination, language, packing, pieces, pii, quality, secret_scan, sharding,
+                         simhash, toxicity)
 from tessera.sources.tables import table_path
 
 
@@ -83,3 +83,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
                         F.sha2(secret_scan.join_spans(*base), 256).alias("base_sha256"),
                         secret_scan.join_spans(*base, *more).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and checksums of every document's piece ids and of the text decoded from them."""
+    model = pieces.read_model()
+    decoded = pieces.decode(pieces.encode(_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
