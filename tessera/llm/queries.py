@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (chat, decontamination, language, packing, pieces, pii, quality, secret_scan, sharding,
-                         simhash, toxicity)
+from tessera.llm import (chat, collocations, decontamination, divergence, language, packing, pieces, pii, quality,
+                         secret_scan, sharding, simhash, toxicity)
 from tessera.sources.tables import table_path
 
 
@@ -92,3 +92,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))

@@ -1,6 +1,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -13,6 +14,11 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_proto=read_model())
 
 
+def encoded(texts):
+    ids, lengths = PieceEncoder(read_model()).encode(texts)
+    return [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+
+
 def test_all_documents_match_the_library(spark, sf_dir, documents, library):
     got = {row["doc_id"]: row for row in document_pieces(spark, sf_dir).collect()}
     texts = documents.select("doc_id", "text").collect()
@@ -30,12 +36,12 @@ def test_odd_characters_match_the_library(library):
     letters = "abE▁▁   ..\t\n\r\x00\x7f\x85\xa0éß½漢字😀‍the﻿�Å12"
     texts = ["".join(some.choice(letters) for _ in range(some.randrange(60))) for _ in range(5000)]
     texts += ["x" * 5000, " " * 300, "a " * 1000, "▁", " ▁ ", "</s> <0x41>"]
-    assert [ids.tolist() for ids in PieceEncoder(read_model()).encode(texts)] == library.encode(texts, add_eos=True)
+    assert encoded(texts) == library.encode(texts, add_eos=True)
 
 
 def test_very_long_texts_are_encoded_in_parts(library):
-    text = "".join(f"word{at % 977}{'  ' * (at % 3)} " for at in range(200_000))
-    assert PieceEncoder(read_model()).encode([text])[0].tolist() == library.encode(text, add_eos=True)
+    texts = ["".join(f"word{at % 977}{'  ' * (at % 3)} " for at in range(200_000)), "", "short"]
+    assert encoded(texts) == library.encode(texts, add_eos=True)
 
 
 def test_odd_rows(make_docs, library):
