@@ -1,15 +1,14 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Frequent phrases are mined in the way of Toivonen: a sample proposes phrases, a full pass counts
+Frequent phrases are mined in the way of Toivonen: a sample proposes phrases, and a full pass counts
 them together with their negative border (phrases that were not proposed, though their parts
-were), and while the border turns out to hold frequent phrases, further full passes count what
-these may extend to. The counts are exact whatever the sample holds.
+were). If the border turns out to hold frequent phrases, one more full pass counts all that these
+may extend to. The counts are exact whatever the sample holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -66,8 +65,9 @@ class _Block:
     def count(self, longest: int, asked: np.ndarray, before: np.ndarray | None) -> Iterator[pd.DataFrame]:
         """Counts of the phrases whose parts are ``asked`` for, except those that ``before`` asked for already.
 
-        The parts of a phrase are the phrases without its first and without its last word. The
-        row with no words counts all words of a language.
+        The parts of a phrase are the phrases without its first and without its last word. After an
+        earlier pass, parts that it did not count are open too: they are counted now. The row with
+        no words counts all words of a language.
         """
         words, groups = np.concatenate(self.words), np.concatenate(self.groups)
         names, langs = np.array([word.decode() for word in self.numbers], object), np.array(list(self.langs), object)
@@ -79,7 +79,7 @@ class _Block:
                                 "n": np.bincount(groups[at], minlength=len(langs))})
         for length in range(1, longest + 1):
             if length > 1:
-                open_parts = np.append(_holds(asked, keys), False)
+                open_parts = np.append(_holds(asked, keys) | (~old if before is not None else False), False)
                 at = np.flatnonzero(open_parts[previous[:-1]] & open_parts[previous[1:]])
             phrases, first, kind, counts = np.unique(previous[at] * len(names) + words[at + length - 1],
                                                      return_index=True, return_inverse=True, return_counts=True)
@@ -117,16 +117,13 @@ def _count(docs: DataFrame, longest: int, asked: np.ndarray, before: np.ndarray
     return counts.groupBy("lang", "phrase", "n_words", "key").agg(F.sum("n").alias("n"))
 
 
-def _mine(docs: DataFrame, least: int, longest: int, proposed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Phrases that occur ``least`` times, and the bits of all phrases proposed or found."""
-    before, found = None, []
-    while True:
-        frequent = materialize(_count(docs, longest, proposed, before).where((F.col("n") >= least) | (F.col("n_words") == 0)))
-        found.append(frequent)
-        bits = _bits_of(frequent.where(F.col("n_words").between(1, longest - 1)), 64 * len(proposed))
-        if not (bits & ~proposed).any():
-            return reduce(DataFrame.union, found), proposed
-        before, proposed = proposed, proposed | bits
+def _propose(sample: DataFrame, least: int, longest: int, size: int) -> np.ndarray:
+    """The bits of phrases that occur ``least`` times in the sample, found one length after another."""
+    bits = np.zeros(size // 64, np.uint64)
+    for length in range(1, longest):
+        counts = _count(sample, length, bits, None).where((F.col("n_words") == length) & (F.col("n") >= least))
+        bits = bits | _bits_of(counts, size)
+    return bits
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample: float = 0.1,
@@ -142,9 +139,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.col("text").cast("string").alias("text")).where("text is not null")
-    some = materialize(texts.sample(sample, seed=1))
-    _, proposed = _mine(some, max(2, int(least * sample / 3)), longest, np.zeros(proposal_bits // 64, np.uint64))
-    return _mine(texts, least, longest, proposed)[0].drop("key")
+    proposed = _propose(materialize(texts.sample(sample, seed=1)), max(2, int(least * sample / 3)), longest, proposal_bits)
+    enough = (F.col("n") >= least) | (F.col("n_words") == 0)
+    found = materialize(_count(texts, longest, proposed, None).where(enough))
+    frequent = _bits_of(found.where(F.col("n_words").between(1, longest - 1)), proposal_bits)
+    if (frequent & ~proposed).any():
+        found = found.union(_count(texts, longest, frequent, proposed).where(enough))
+    return found.drop("key")
 
 
 def _exact(number: str | Column) -> Column:

@@ -21,7 +21,8 @@ SCALE = 1_000_000_000
 
 def _terms(text: Column) -> Column:
     """Runs of ASCII letters and all characters beyond ASCII, with only A-Z lower-cased."""
-    small = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(  # faster, for ASCII alone
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     return F.filter(F.split(small, NOT_IN_TERMS), lambda term: term != "")
 
 
