@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import kmeans
 from tessera.operators import ratings as rops
+from tessera.operators.model_grid import fit_models
 from tessera.plans.books import N_FEATURES, book_tfidf
 from tessera.plans.common import CLEAN_RATINGS_CTE
 from tessera.plans.ratings import current_ratings, liked_movies
@@ -293,11 +295,19 @@ def _movie_inputs(spark: SparkSession, data_dir: str, n_folds: int, seed: int):
 
 def movie_kmeans_cv_grid(spark: SparkSession, data_dir: str, ks: Sequence[int] = MOVIE_KS, n_folds: int = 10,
                          starts: int = 10, seed: int = 42) -> DataFrame:
-    """Cross-validated k-means cost of scaled movie vectors per (fold, k); restartable."""
-    scaled, ml, _, folds = _movie_inputs(spark, data_dir, n_folds, seed)
-    state = state_dir(spark, "movie_kmeans_grid", table_path(data_dir, "movie_features"), tuple(ks), n_folds,
-                      starts, seed)
-    return cv_grid(ml, _dense_arrays(scaled), folds, "movie_id", ks, n_folds, state, starts, seed)
+    """Cross-validated k-means cost of scaled movie vectors per (fold, k).
+
+    All models of the grid are fitted together. The finished grid is saved and read again while the table is unchanged.
+    """
+    path = state_dir(spark, "movie_kmeans_grid", table_path(data_dir, "movie_features"), tuple(ks), n_folds, starts, seed)
+    if not is_complete(spark, path):
+        scaled, _, _, folds = _movie_inputs(spark, data_dir, n_folds, seed)
+        points = scaled.join(folds, "movie_id").select(F.col("movie_id").alias("id"), F.col("fold").alias("held_out"), "features")
+        fits = fit_models(points, ks, range(n_folds), starts, seed)
+        scaled.unpersist()
+        write_table(local_frame(spark, [(fit.group, fit.k, fit.n_train, fit.n_held_out, fit.held_out_cost) for fit in fits],
+                                "fold INT, k INT, n_train BIGINT, n_valid BIGINT, cost DOUBLE"), path)
+    return spark.read.parquet(path)
 
 
 def movie_kmeans_select_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = MOVIE_KS, n_folds: int = 10,
@@ -311,11 +321,11 @@ def movie_clusters(spark: SparkSession, data_dir: str, k: int | None = None, see
     """Refit content k-means on training movies and label every movie; centres and test cost are saved."""
     if k is None:
         k = _best_k(movie_kmeans_select_k(spark, data_dir, seed=seed, starts=starts), 7)
-    scaled, ml, split, _ = _movie_inputs(spark, data_dir, 10, seed)
-    train = (ml.join(split.where("split = 'train'"), "movie_id").select("movie_id", "features")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    centres, _ = kmeans.fit_best(train, k, [seed + s for s in range(starts)])
-    train.unpersist()
+    scaled, _, split, _ = _movie_inputs(spark, data_dir, 10, seed)
+    held_out = F.when(F.col("split") == "test", 0)
+    points = scaled.join(split, "movie_id").select(F.col("movie_id").alias("id"), held_out.alias("held_out"), "features")
+    fits = fit_models(points, [k], [0], starts, seed)
+    centres = fits[0].centres if fits else np.zeros((k, N_MOVIE_FEATURES))
     cf = kmeans.centres_frame(spark, centres)
     assigned = kmeans.assign(_dense_arrays(scaled), centres, "movie_id", "idx", "val")
     out = assigned.join(split, "movie_id").select("movie_id", "split", "cluster_id", "sq_dist")
