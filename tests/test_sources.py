@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from tessera.operators import matvec
+from tessera.operators.graph import page_records
 from tessera.operators.ratings import clean_ratings
 from tessera.plans import books as book_plans
 from tessera.sources import files, sinks
@@ -92,6 +93,18 @@ def test_text_before_the_first_tag_is_no_record(spark, split_bytes):
     assert [row.xml for row in rows] == ["<page>a</page>", *[f"<page>{n}</page>" for n in range(30)]]
 
 
+def test_cut_off_records_run_on_like_in_a_whole_text(spark, split_bytes):
+    folder = _folder()
+    # made-up dump with records cut off by the next one, several times in a row and at the end
+    dump = ("<page>a <page>b</page>" + "".join(f"<page>{n}</page>" for n in range(9)) + "<page>long " + "text " * 30
+            + "<page><page>c</page> <page>d</page><page>cut <page>again")
+    _write(f"{folder}/1.xml", dump.encode())
+    _write(f"{folder}/2.xml", b"<page>z</page>")
+    rows = files.read_tagged_records(spark, folder).orderBy("file_id", "pos").collect()
+    whole = page_records(spark.createDataFrame([(1, dump), (2, "<page>z</page>")], "file_id long, content string"))
+    assert [row.xml for row in rows] == [row.xml for row in whole.orderBy("file_id", "pos").collect()]
+
+
 def test_rating_log_keeps_the_line_order(spark, split_bytes):
     folder = _folder()
     # made-up rating lines; the last three cannot be read
