@@ -50,6 +50,11 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
+def sentences(text: str) -> list[list[bytes]]:
+    """The words of each sentence or line that has any."""
+    return [words for part in re.split(r"(?<=[.!?])\s+|(?<=[。！？])|[\r\n]+", text) if (words := plain_words(part))]
+
+
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The last sentence counts as the answer; a single sentence is cut in the middle."""
     parts = [words for sentence in re.split(r"(?<=[.!?])\s+|(?<=[。！？])", text) if (words := plain_words(sentence))]
@@ -97,6 +102,8 @@ class ItemIndex:
     highest: np.ndarray
     unlisted: np.ndarray
     threshold: float
+    #: Items too short for a score, by their words.
+    short: dict[tuple[bytes, ...], list[int]]
 
     def search(self, words: list[bytes]) -> dict[int, dict[int, float]]:
         """Items with passages at or above the threshold: item number to the start and score of each passage."""
@@ -123,14 +130,26 @@ class ItemIndex:
                     passages[start] = max(score, passages.get(start, 0.0))
         return found
 
+    def short_leaks(self, text: str) -> list[dict]:
+        """Short items that are exactly one or more whole sentences or lines of the text."""
+        parts, longest, found = sentences(text), max(map(len, self.short)), set()
+        for at in range(len(parts)):
+            run: tuple[bytes, ...] = ()
+            for part in parts[at:at + longest]:
+                run += tuple(part)
+                if len(run) > longest:
+                    break
+                found.update(self.short.get(run, ()))
+        return [{"item_id": item, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0} for item in found]
+
     def leaks(self, text: str | None, question_share: float, answer_share: float) -> list[dict]:
         """The items whose question and answer stand together in the text, with score and overlaps.
 
         Each passage found is verified, best first, until one holds both: a text can quote a
         question alone and repeat it with its answer later.
         """
-        words, verified = plain_words(text), []
-        for number, passages in self.search(words).items() if words else ():
+        words, verified = plain_words(text), self.short_leaks(text or "") if self.short else []
+        for number, passages in self.search(words).items() if words and self.pieces else ():
             item, question, answer = self.items[number]
             reach = len(question) + len(answer)
             for start, score in sorted(passages.items(), key=lambda passage: (-passage[1], passage[0])):
@@ -150,9 +169,13 @@ class ItemIndex:
 
 
 def build_index(items: list[tuple[int, str]], frequency: dict[bytes, int], total: int, mean_words: float,
-                threshold: float) -> ItemIndex:
+                threshold: float, min_words: int) -> ItemIndex:
     """Index ``items``; ``frequency`` counts for each word the items of the whole benchmark that have it."""
-    parts = [(item, *question_and_answer(text)) for item, text in items]
+    short: dict[tuple[bytes, ...], list[int]] = {}
+    for item, text in items:
+        if len(words := plain_words(text)) < min_words:
+            short.setdefault(tuple(words), []).append(item)
+    parts = [(item, *question_and_answer(text)) for item, text in items if len(plain_words(text)) >= min_words]
     pieces, unlisted, listed = [], [], {}
     for number, (_, question, answer) in enumerate(parts):
         words = question + answer
@@ -181,7 +204,7 @@ def build_index(items: list[tuple[int, str]], frequency: dict[bytes, int], total
         np.cumsum([0, *map(len, listed.values())]),
         np.array([block for highest in listed.values() for block in highest], np.int64),
         np.array([weight for highest in listed.values() for weight in highest.values()], float),
-        np.array(unlisted), threshold)
+        np.array(unlisted), threshold, short)
 
 
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), *[
@@ -199,23 +222,25 @@ def benchmark_leaks(text: Column, benchmark: DataFrame, threshold: float = 0.6,
                     answer_share: float = 0.5, min_words: int = 5) -> Column:
     """For a text column, the benchmark items that it contains (an array, empty if there are none).
 
-    ``benchmark`` has ``item_id`` and ``text``. Items with fewer than ``min_words`` words, null
-    ones included, say too little to tell a leak from chance and are not searched. A large
-    benchmark is searched in parts of bounded size; word statistics always cover all of it.
+    ``benchmark`` has ``item_id`` and ``text``. Fewer than ``min_words`` words often stand in a text
+    by chance, so such an item counts only where it is a whole sentence or line, or several. Items
+    without words or id are not searched. A large benchmark is searched in parts of bounded size;
+    word statistics always cover all longer items.
     """
     words = F.pandas_udf(lambda texts: texts.map(plain_words), T.ArrayType(T.BinaryType()))
     items = (benchmark.select(F.col("item_id").cast("long"), "text", words("text").alias("words"))
-             .where((F.size("words") >= min_words) & F.col("item_id").isNotNull()).persist())
-    total, size, length = items.agg(
-        F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.avg(F.size("words"))).first()
-    frequency = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+             .where((F.size("words") > 0) & F.col("item_id").isNotNull()).persist())
+    scored = F.size("words") >= min_words
+    total, size, length = items.agg(F.count_if(scored), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)),
+                                    F.avg(F.when(scored, F.size("words")))).first()
+    frequency = items.where(scored).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     parts = -(-size // INDEX_BYTES)
     found = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         counts = frequency.join(chosen.select(F.explode("words").alias("word")), "word", "left_semi")
         index = build_index([tuple(row) for row in chosen.select("item_id", "text").collect()],
-                            {bytes(row["word"]): row["count"] for row in counts.collect()}, total, length, threshold)
+                            {bytes(row["word"]): row["count"] for row in counts.collect()}, total, length, threshold, min_words)
         found.append(_leak_column(text, index, question_share, answer_share))
     items.unpersist()
     return F.concat(*found) if found else F.array().cast(LEAKS)

@@ -8,7 +8,6 @@ between them.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -34,7 +33,6 @@ FAMILIES = {
 UNKNOWN = "und"
 FEATURES = 2048
 BYTES_AT_ONCE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters separate words; other bytes belong to non-ASCII letters.
 SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -43,9 +41,13 @@ def family_of(language: str) -> str:
     return next((family for family, codes in FAMILIES.items() if language in codes.split()), language)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def letter_triples(text: str) -> np.ndarray | None:
     """Relative frequency of hashed byte triples of the lower-cased whole text; None without letters."""
-    if not LETTER.search(text):
+    if not has_letter(text):
         return None
     data = np.frombuffer(b" %b " % b" ".join(
         text.lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()), np.uint8)
@@ -169,7 +171,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
 
 @F.pandas_udf(T.BooleanType())
 def has_letters(texts: pd.Series) -> pd.Series:
-    return pd.Series([text is not None and LETTER.search(text) is not None for text in texts], dtype=bool)
+    return pd.Series([has_letter(text) for text in texts], dtype=bool)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -83,12 +83,13 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
 def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
     """The strictest certified cutoff of every signal and stratum.
 
-    ``labelled`` holds good documents only: ``doc_id``, ``stratum`` and the signals. Returns
-    ``stratum`` and one column per signal. With probability ``1 - error`` no stratum loses more
-    than ``max_false_rejection`` of its good documents by all rules together. A stratum with too
+    ``labelled`` holds good documents that pass the fixed limits, each text once: ``text_hash``,
+    ``stratum`` and the signals. Returns ``stratum`` and one column per signal. With probability
+    ``1 - error`` no stratum loses more than ``max_false_rejection`` of such documents by all
+    signals together. A stratum with too
     few labels to show that has no row. The driver handles one row of counts per stratum.
     """
-    halves = labelled.withColumn("proposes", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    halves = labelled.withColumn("proposes", F.pmod(F.xxhash64("text_hash"), F.lit(2)) == 0)
     levels = F.array(*map(F.lit, LEVELS))
     proposed = halves.where("proposes").groupBy("stratum").agg(
         *[F.percentile_approx(name, levels, 10_000).alias(f"{name}_cutoffs") for name in SIGNALS])
@@ -118,16 +119,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **p
     words in repeated windows. Of the rest, those with a signal above the certified cutoff of their
     stratum are rejected; ``rejected_by`` lists the signals. ``labels`` has ``doc_id`` and
     ``quality`` (1 is good); without labels only the fixed limits apply. A null ``stratum`` forms
-    a stratum of its own, a null text counts as empty, and repeated rows stay repeated.
+    a stratum of its own, a null text counts as empty, and repeated rows stay repeated; a labelled
+    text counts once, however often it occurs.
     """
     found = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                        measures(F.col("text")).alias("found")).select("doc_id", "stratum", "found.*")
+                        F.xxhash64("text").alias("text_hash"), measures(F.col("text")).alias("found")).select(
+        "doc_id", "stratum", "text_hash", "found.*")
     found = materialize(found.withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")))
     signals = found.select("*", *[F.expr(f"case when n_words > 0 then {value} end").alias(name)
                                   for name, value in SIGNALS.items()])
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = certified_cutoffs(signals.where("not base_failed").join(good, "doc_id", "left_semi"), **promise)
+    labelled = signals.where("not base_failed").join(good, "doc_id", "left_semi").dropDuplicates(["stratum", "text_hash"])
+    cutoffs = certified_cutoffs(labelled, **promise)
     limits = cutoffs.select("stratum", *[F.col(name).alias(f"{name}_cutoff") for name in SIGNALS])
     reasons = F.array_compact(F.array(*[
         F.when(F.col(name) > F.col(f"{name}_cutoff"), F.lit(name)) for name in SIGNALS]))

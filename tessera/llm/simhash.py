@@ -144,13 +144,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest id stays.
 
-    All columns are kept. Rows that repeat an id count as copies of one document. A row without
-    an id cannot be told from others, so it always stays.
+    All columns are kept. Rows that share an id and a fingerprint count as copies of one document;
+    different texts under one id are judged each by their own group. A row without an id cannot be
+    told from others, so it always stays.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    marks = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("marked_id")).agg(
-        F.max(F.col("doc_id") == F.col("component_id")).alias("first_of_group"), F.count("*").alias("rows"))
-    marks = materialize(marks.where("not first_of_group or rows > 1"))
+    groups = materialize(near_duplicates(docs, shingle_words, radius).where("doc_id is not null"))
+    marks = groups.groupBy(F.col("doc_id").alias("marked_id")).agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("first_of_group"), F.count("*").alias("rows")).where(
+        "not first_of_group or rows > 1")
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id"), F.col("fingerprint").alias("first_print"))
     same_id = docs["doc_id"] == marks["marked_id"]
-    repeated = docs.join(marks.where("first_of_group"), same_id, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(marks, same_id, "left_anti").union(repeated)
+    repeated = docs.join(marks.where("first_of_group"), same_id, "left_semi").withColumn(
+        "_print", fingerprint(F.col("text"), shingle_words))
+    kept = repeated.join(firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("_print") == F.col("first_print")), "left_semi")
+    return docs.join(marks, same_id, "left_anti").union(kept.dropDuplicates(["doc_id", "_print"]).drop("_print"))

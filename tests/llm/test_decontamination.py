@@ -28,13 +28,13 @@ def test_question_and_answer_must_both_occur(spark, make_docs):
         "item_id int, text string")
     docs = make_docs([
         (1, f"{FILLER}{QUESTION}\n{ANSWER} {FILLER}"), (2, f"{FILLER}{QUESTION} {FILLER}"), (3, f"{FILLER}{ANSWER}{FILLER}"),
-        (4, FILLER + f"{QUESTION} {ANSWER}".upper().replace("OLD", "ANCIENT")), (5, None), (6, ""), (7, "Too short."),
+        (4, FILLER + f"{QUESTION} {ANSWER}".upper().replace("OLD", "ANCIENT")), (5, None), (6, ""), (7, "Too short."), (9, "This is too short. It is"),
         (8, FILLER * 40 + " ".join(f"word{at}" for at in range(150)) + ". End of it all."), (None, f"{QUESTION} {ANSWER}")])
     found = sorted((row["doc_id"] or 0, row["item_id"]) for row in find_leaks(docs, benchmark).collect())
-    assert found == [(0, 1), (1, 1), (4, 1), (8, 4)]
+    assert found == [(0, 1), (1, 1), (4, 1), (7, 3), (8, 4)]
     kept = keep_uncontaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3, 5, 6, 7]
+    assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3, 5, 6, 9]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
@@ -63,3 +63,11 @@ def test_text_without_spaces_is_searched_by_character(spark, make_docs):
     docs = make_docs([(1, f"{other * 9}{item}{other}"), (2, other * 9), (3, f"{other}{item.split('？')[0]}？{other}")])
     found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
     assert [(row["doc_id"], row["item_id"]) for row in found.collect()] == [(1, 1)]
+
+
+def test_short_items_count_as_whole_sentences_or_lines(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "Who won? Nobody."), (2, "Nobody won"), (3, "...")], "item_id int, text string")
+    docs = make_docs([(1, f"{FILLER}. Who won? Nobody. {FILLER}"), (2, "Who won? Nobody did."), (3, f"{FILLER}\nNOBODY WON\n{FILLER}"),
+                      (4, "Nobody won anything. ..."), (5, "So who won? Nobody.")])
+    found = sorted((row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect())
+    assert found == [(1, 1), (3, 2)]

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tessera.llm.language import identify_languages, keep_identified
+from tessera.llm.language import identify_languages, keep_identified, letter_triples
 from tessera.llm.queries import document_languages
 
 
@@ -33,3 +33,8 @@ def test_unlabelled_documents_are_kept(make_docs):
     kept = keep_identified(docs)
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] or 0 for row in kept.collect()) == [0, 1, 5]
+
+
+def test_number_signs_are_no_letters():
+    assert letter_triples("½ ² 12 _ !") is None
+    assert letter_triples("½ é") is not None

@@ -51,3 +51,12 @@ def test_certified_cutoffs_find_junk(spark, make_docs):
     without = judge_quality(docs, labels.limit(0)).groupBy(F.col("kept") == ~F.col("base_failed")).count().collect()
     assert [tuple(row) for row in without] == [(True, 1554)]
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_repeated_texts_do_not_count_as_more_evidence(spark, make_docs):
+    few = {at: " ".join(f"word{at * 7 + step}" for step in range(20)) + "#" * (at % 3) for at in range(60)}
+    junk = (9999, " ".join(f"w{step}###" for step in range(20)))
+    repeated = [(at + 100 * copy, text) for at, text in few.items() for copy in range(12)]
+    for docs in (make_docs([*few.items(), junk]), make_docs([*repeated, junk])):
+        labels = docs.where("doc_id < 9999").selectExpr("doc_id", "1 as quality", "0 as toxic")
+        assert judge_quality(docs, labels).where("not kept").count() == 0

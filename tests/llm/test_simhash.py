@@ -71,3 +71,11 @@ def test_odd_rows(make_docs):
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] or 0 for row in kept.collect()) == [0, 0, 1, 3]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(make_docs):
+    long = " ".join(f"word{at}" for at in range(60))
+    docs = make_docs([(1, long), (3, long), (3, "something else entirely here"), (3, "something else entirely here"),
+                      (3, "and a third text without any likeness"), (4, "something else entirely here")])
+    kept = sorted((row["doc_id"], row["text"]) for row in keep_one_of_each_group(docs).collect())
+    assert kept == [(1, long), (3, "and a third text without any likeness"), (3, "something else entirely here")]
