@@ -19,7 +19,7 @@ from tessera.session import materialize
 
 # Upper-case ASCII letters become lower-case ones, marks that end a piece become full stops, tabs spaces.
 READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 
 
 def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.col("text").cast("string").alias("text")).where("text is not null")
-    proposed = _propose(materialize(texts.sample(sample, seed=1)), max(2, int(least * sample / 3)), longest, proposal_bits)
+    proposed = _propose(materialize(texts.sample(sample, seed=1)), max(2, int(0.8 * least * sample)), longest, proposal_bits)
     enough = (F.col("n") >= least) | (F.col("n_words") == 0)
     found = materialize(_count(texts, longest, proposed, None).where(enough))
     frequent = _bits_of(found.where(F.col("n_words").between(1, longest - 1)), proposal_bits)

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from tessera.session import materialize, new_state_dir
 
 NOT_IN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Characters that ``lower`` may change and that are to stay; without them it is the faster way.
+CAPITALS_BEYOND_ASCII = r"[\p{IsUppercase}\p{Lt}\p{Cn}&&[^\x00-\x7F]]"
 LARGEST_VOCABULARY = 2 ** 31 - 1
 SCALE = 1_000_000_000
 
 
 def _terms(text: Column) -> Column:
     """Runs of ASCII letters and all characters beyond ASCII, with only A-Z lower-cased."""
-    small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(  # faster, for ASCII alone
-        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    small = F.when(text.rlike(CAPITALS_BEYOND_ASCII), F.translate(
+        text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(F.lower(text))
     return F.filter(F.split(small, NOT_IN_TERMS), lambda term: term != "")
 
 
@@ -75,9 +77,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         [(at, *word.rsplit("\0", 1)) for at, word in enumerate(model.vocabulary)],
         columns=["at", "lang", "term"]), "at int, lang string, term string")
 
-    entries = vectors.select("lang", "source", F.explode(F.arrays_zip("indices", "values")).alias("entry"))
-    counts = materialize(entries.groupBy("lang", "source", F.col("entry.indices").alias("at")).agg(
-        F.sum(F.col("entry.values").cast("long")).alias("count")))
+    entries = vectors.select("lang", "source", "values", F.posexplode("indices").alias("place", "at"))
+    counts = materialize(entries.groupBy("lang", "source", "at").agg(
+        F.sum(F.col("values")[F.col("place")].cast("long")).alias("count")))
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = materialize(vectors.select("lang", "source").distinct()
                          .join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")

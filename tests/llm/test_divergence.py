@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.divergence import source_divergence
+from pyspark.sql import functions as F
+
+from tessera.llm.divergence import _terms, source_divergence
 
 
 def slow_divergence(rows, min_docs=10, top_terms=10):
@@ -55,3 +57,10 @@ def test_stored_documents_match_brute_force(spark, documents):
 def test_odd_rows(make_docs):
     assert source_divergence(make_docs([(1, None), (None, "")])).count() == 0
     assert source_divergence(make_docs([(1, "a")]).limit(0)).count() == 0
+
+
+def test_only_ascii_capitals_are_lower_cased(spark):
+    letters = spark.range(128, 0x11_0000).where("id not between 55296 and 57343").mapInPandas(
+        lambda batches: (batch.assign(term=["A" + chr(at) for at in batch["id"]]) for batch in batches), "id long, term string")
+    changed = letters.where(_terms(F.col("term"))[0] != F.concat(F.lit("a"), F.expr("substring(term, 2)")))
+    assert changed.count() == 0
