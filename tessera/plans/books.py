@@ -9,6 +9,8 @@ from tessera.functions import text as tx
 from tessera.functions.hashing import md5_prefix_int
 from tessera.operators import text as ops
 from tessera.operators.ratings import dense_index
+from tessera.operators.sentences import abbreviations, split_sentences
+from tessera.session import materialize
 from tessera.sources.files import read_lines
 from tessera.sources.sinks import write_corpus, write_delimited, write_pairs, write_table
 from tessera.sources.tables import read_table, read_text_table
@@ -132,6 +134,12 @@ FROM (SELECT book_id, {_sentences_sql('text')} AS ss FROM books WHERE text IS NO
 """
 
 
+def learned_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered sentences of each book that run on behind abbreviations, which all books together teach."""
+    known = materialize(abbreviations(strip_book_boilerplate(spark, data_dir).select("text").distinct()))
+    return split_sentences(books(spark, data_dir), known)
+
+
 def plain_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens after deleting ASCII punctuation, split on whitespace."""
     b = books(spark, data_dir).where(F.col("text").isNotNull())
