@@ -22,162 +22,70 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 ROWS_AT_ONCE = 256
-CHARACTERS_AT_ONCE = 1 << 17
+# Words up to this length are remembered, and so many of them.
 SHORT = 48
-# More than all code points and pieces together.
-SYMBOLS = 1 << 22
-NO_MERGE = 1 << 30
+WORDS_KEPT = 1 << 18
 
 
-class PieceEncoder:
-    """Encodes texts with one vocabulary.
+class PieceEncoder(dict):
+    """Encodes texts with one vocabulary and remembers the ids of the words it has met.
 
     No piece of the usual vocabularies has a space mark behind another character, so merges never
-    join two words and the words of many texts are merged side by side. For a vocabulary with such
-    pieces, a text is one word. Symbols are piece ids, or the size of the vocabulary plus a code
-    point without a piece.
+    join two words, and a word has the same ids wherever it stands. For a vocabulary with such
+    pieces, a text is one word.
     """
 
     def __init__(self, model: bytes) -> None:
+        super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.size = len(self.library)
-        self.pieces = {self.library.id_to_piece(at): at for at in range(self.size) if not (
+        self.pieces = {self.library.id_to_piece(at): at for at in range(len(self.library)) if not (
             self.library.is_control(at) or self.library.is_unknown(at) or self.library.is_byte(at))}
-        self.bytes = np.array([self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self.one_word = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.cut = re.compile("(?!)" if self.one_word else f"(?<=[^ {SPACE}])[ {SPACE}]")
-
-        self.letters = np.arange(0x11_0000) + self.size
-        letters = [piece for piece in self.pieces if len(piece) == 1]
-        self.letters[[ord(letter) for letter in letters]] = [self.pieces[letter] for letter in letters]
-        scores = {at: self.library.get_score(at) for at in self.pieces.values()}
-        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        self.merges = {}
-        for piece, at in self.pieces.items():
-            for cut in range(1, len(piece)):
-                left, right = self._symbol(piece[:cut]), self._symbol(piece[cut:])
-                if left is not None and right is not None:
-                    self.merges[left * SYMBOLS + right] = ranks[scores[at]], at
-        rows = [(pair, *merge) for pair, merge in sorted(self.merges.items())]
-        self.pairs, self.ranks, self.merged = np.array([*rows, (SYMBOLS ** 2, NO_MERGE, 0)], np.int64).T.copy()
-
-    def _symbol(self, part: str) -> int | None:
-        return int(self.letters[ord(part)]) if len(part) == 1 else self.pieces.get(part)
-
-    def merge_long(self, symbols: list[int]) -> list[int]:
-        """Merge one word of any length with an agenda of its own."""
-        end = len(symbols)
+        self.costs = {piece: -self.library.get_score(at) for piece, at in self.pieces.items()}
+        self.bytes = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        one_word = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
+        self.words = re.compile("(?s).+" if one_word else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+    def merge(self, word: str) -> list[str]:
+        """The pieces of a word: the best-scored pair of neighbours is merged as long as there is one."""
+        symbols, end = list(word), len(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-
-        def entry(left: int, right: int) -> tuple[int, int, int, int] | None:
-            pair = symbols[left] * SYMBOLS + symbols[right]
-            return (self.merges[pair][0], left, pair, right) if pair in self.merges else None
-
-        agenda = [found for at in range(end - 1) if (found := entry(at, at + 1))]
+        agenda = [(self.costs[pair], at, at + 1, pair) for at in range(end - 1) if (pair := word[at:at + 2]) in self.costs]
         heapify(agenda)
         while agenda:
-            _, left, pair, right = heappop(agenda)
-            if after[left] != right or symbols[left] * SYMBOLS + symbols[right] != pair:
+            _, left, right, pair = heappop(agenda)
+            if after[left] != right or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been merged with another neighbour since
-            symbols[left], after[left], after[right] = self.merges[pair][1], after[right], -1
+            symbols[left], after[left], after[right] = pair, after[right], -1
             if after[left] < end:
                 before[after[left]] = left
             for one, two in ((before[left], left), (left, after[left])):
-                if one >= 0 and two < end and (found := entry(one, two)):
-                    heappush(agenda, found)
+                if one >= 0 and two < end and (pair := symbols[one] + symbols[two]) in self.costs:
+                    heappush(agenda, (self.costs[pair], one, two, pair))
         return [symbol for symbol, follower in zip(symbols, after) if follower != -1]
 
-    def _find_merges(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rows of the merge table for the symbols at ``at`` and their followers; the last row is no merge."""
-        pairs = symbols[at] * SYMBOLS + symbols[at + 1]
-        rows = np.searchsorted(self.pairs, pairs)
-        rows[(self.pairs[rows] != pairs) | (words[at] != words[at + 1])] = len(self.pairs) - 1
-        return rows
-
-    def merge_words(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge many words, given by symbols and ascending word numbers; each step merges one pair in every word."""
-        done = [(symbols[:0], words[:0])]
-        rows = np.full(len(symbols), len(self.pairs) - 1)
-        rows[:-1] = self._find_merges(symbols, words, np.arange(len(symbols) - 1))
-        while len(symbols):
-            starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-            first = np.minimum.reduceat((self.ranks[rows] << 32) + np.arange(len(rows)), starts)
-            unfinished = first < NO_MERGE << 32
-            keep = np.repeat(unfinished, np.diff(starts, append=len(words)))
-            done.append((symbols[~keep], words[~keep]))
-            left = first[unfinished] & 0xFFFF_FFFF
-            symbols[left] = self.merged[rows[left]]
-            rows[left] = rows[left + 1]
-            keep[left + 1] = False
-            left = np.cumsum(keep)[left] - 1
-            symbols, words, rows = symbols[keep], words[keep], rows[keep]
-            for at in (left[left > 0] - 1, left[left < len(symbols) - 1]):
-                rows[at] = self._find_merges(symbols, words, at)
-        symbols, words = (np.concatenate(part) for part in zip(*done))
-        order = np.argsort(words, kind="stable")
-        return symbols[order], words[order]
-
-    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of normalised parts of texts, one after another, and the number of ids of each part."""
-        symbols = self.letters[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
-        starts = np.zeros(len(symbols), bool)
-        if not self.one_word:
-            space = symbols == self.letters[ord(SPACE)]
-            starts[1:] = space[1:] & ~space[:-1]
-        firsts = np.cumsum([0, *map(len, parts[:-1])])
-        starts[firsts] = True
-        words = np.cumsum(starts) - 1
-        lengths = np.bincount(words)
-        long = lengths[words] > SHORT
-        merged, places = self.merge_words(symbols[~long], words[~long])
-        for word in np.flatnonzero(lengths > SHORT):
-            some = self.merge_long(symbols[words == word].tolist())
-            merged, places = np.append(merged, some), np.append(places, np.full(len(some), word))
-        order = np.argsort(places, kind="stable")
-        merged, places = merged[order], places[order]
-
-        unknown = merged >= self.size
-        characters = (merged[unknown] - self.size).astype(np.uint32)
-        repeats = np.ones(len(merged), np.int64)
-        repeats[unknown] += np.searchsorted([0x80, 0x800, 0x1_0000], characters, "right")
-        ids = np.repeat(merged, repeats).astype(np.int32)
-        ids[np.repeat(unknown, repeats)] = self.bytes[np.frombuffer(
-            characters.tobytes().decode("utf-32-le").encode(), np.uint8)]
-        part = np.searchsorted(words[firsts], places, "right") - 1
-        return ids, np.bincount(part, repeats, len(parts)).astype(np.int64)
-
-    def _parts(self, texts: list[str]) -> Iterator[tuple[int, str]]:
-        """Number and normalised parts of each text. Long texts are cut before a space."""
-        for number, text in enumerate(texts):
-            start = 0
-            while start < len(text):
-                cut = self.cut.search(text, start + CHARACTERS_AT_ONCE)
-                end = cut.start() if cut else len(text)
-                yield number, self.library.normalize(text[start:end])[start > 0:]
-                start = end
+    def __missing__(self, word: str) -> list[int]:
+        ids = []
+        for piece in self.merge(word):
+            ids += [self.pieces[piece]] if piece in self.pieces else [self.bytes[byte] for byte in piece.encode()]
+        if len(word) <= SHORT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, each with an end id, and the number of ids of each text.
 
         The result is compared with the library's; a difference is an error.
         """
-        found, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        waiting: list[tuple[int, str]] = []
-        for last, (number, part) in chain(((False, part) for part in self._parts(texts)), [(True, (0, ""))]):
-            waiting += [(number, part)] if part else []
-            if waiting and (last or sum(len(part) for _, part in waiting) > CHARACTERS_AT_ONCE):
-                ids, counts = self._encode_parts([part for _, part in waiting])
-                found.append(ids)
-                np.add.at(lengths, [number for number, _ in waiting], counts)
-                waiting = []
-        ids = np.insert(np.concatenate(found), np.cumsum(lengths), self.library.eos_id())
-        lengths += 1
-        ends = np.cumsum(lengths)
-        for text, start, end, expected in zip(texts, ends - lengths, ends,
-                                              self.library.encode(texts, add_eos=True, num_threads=1)):
-            if ids[start:end].tolist() != expected:
+        found = []
+        for text, expected in zip(texts, self.library.encode(texts, add_eos=True, num_threads=1)):
+            ids = list(chain.from_iterable(map(self.__getitem__, self.words.findall(self.library.normalize(text)))))
+            ids.append(self.library.eos_id())
+            if ids != expected:
                 raise ValueError(f"the library encodes {text[:100]!r} differently; is this a merge-type vocabulary?")
-        return ids, lengths
+            found.append(np.array(ids, np.int32))
+        return np.concatenate([np.empty(0, np.int32), *found]), np.array([len(ids) for ids in found], np.int64)
 
 
 @lru_cache(maxsize=2)

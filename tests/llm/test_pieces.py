@@ -39,7 +39,7 @@ def test_odd_characters_match_the_library(library):
     assert encoded(texts) == library.encode(texts, add_eos=True)
 
 
-def test_very_long_texts_are_encoded_in_parts(library):
+def test_very_long_texts_match_the_library(library):
     texts = ["".join(f"word{at % 977}{'  ' * (at % 3)} " for at in range(200_000)), "", "short"]
     assert encoded(texts) == library.encode(texts, add_eos=True)
 
