@@ -2,8 +2,9 @@
 
 Frequent phrases are mined in the way of Toivonen: a sample proposes phrases, and a full pass counts
 them together with their negative border (phrases that were not proposed, though their parts
-were). If the border turns out to hold frequent phrases, one more full pass counts all that these
-may extend to. The counts are exact whatever the sample holds.
+were). The border is large and hardly any of it is frequent, so its phrases are counted by a hash
+value and without their text. If some may be frequent, one more full pass counts these and all that
+they may extend to. The counts are exact whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -66,8 +67,10 @@ class _Block:
         """Counts of the phrases whose parts are ``asked`` for, except those that ``before`` asked for already.
 
         The parts of a phrase are the phrases without its first and without its last word. After an
-        earlier pass, parts that it did not count are open too: they are counted now. The row with
-        no words counts all words of a language.
+        earlier pass, parts that it did not count are open too: they are counted now. The first pass
+        gives phrases outside ``asked`` by their key alone, which spares the shuffle their text; the
+        next pass counts those again that it is ``asked`` for. The row with no words counts all
+        words of a language.
         """
         words, groups = np.concatenate(self.words), np.concatenate(self.groups)
         names, langs = np.array([word.decode() for word in self.numbers], object), np.array(list(self.langs), object)
@@ -92,13 +95,19 @@ class _Block:
             keys = _longer_keys(keys[phrases // len(names)], word_keys[phrases % len(names)])
             previous = np.full(len(words), -1)
             previous[at] = kind
-            new = ~old
-            if new.any():
-                text = names[words[first[new]]]
+            known = _holds(asked, keys)
+            if before is None:
+                named = known | (length == longest)
+                yield pd.DataFrame({"lang": None, "phrase": None, "n_words": length, "key": keys[~named].view(np.int64),
+                                    "n": counts[~named]})
+            else:
+                named = ~old | (known & ~_holds(before, keys) & (length < longest))
+            if named.any():
+                text = names[words[first[named]]]
                 for more in range(1, length):
-                    text = text + " " + names[words[first[new] + more]]
-                yield pd.DataFrame({"lang": langs[groups[first[new]]], "phrase": text, "n_words": length,
-                                    "key": keys[new].view(np.int64), "n": counts[new]})
+                    text = text + " " + names[words[first[named] + more]]
+                yield pd.DataFrame({"lang": langs[groups[first[named]]], "phrase": text, "n_words": length,
+                                    "key": keys[named].view(np.int64), "n": counts[named]})
 
 
 def _count(docs: DataFrame, longest: int, asked: np.ndarray, before: np.ndarray | None) -> DataFrame:
@@ -145,7 +154,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     frequent = _bits_of(found.where(F.col("n_words").between(1, longest - 1)), proposal_bits)
     if (frequent & ~proposed).any():
         found = found.union(_count(texts, longest, frequent, proposed).where(enough))
-    return found.drop("key")
+    return found.where("phrase is not null").drop("key")
 
 
 def _exact(number: str | Column) -> Column:
