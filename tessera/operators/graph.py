@@ -11,7 +11,7 @@ to the shared checkpoint folder so a stopped run resumes from its last finished
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ratings import dense_index
@@ -40,17 +40,23 @@ def parse_pages(records: DataFrame, key: str = "file_id") -> DataFrame:
                        F.regexp_extract(xml, BODY_PATTERN, 1).alias("body"))
 
 
-def page_link_lists(pages: DataFrame, key: str = "file_id") -> DataFrame:
-    """Each page's title and its normalised link targets in body order: ``(key, pos, src, links)``.
+def link_targets(body: Column) -> Column:
+    """The normalised link targets of a page body, in order.
 
     Targets starting with ``file:`` or containing ``category:`` (case-sensitive) are
-    dropped; the rest are cut at the first ``|`` and spaces become underscores. Bodies
-    are not carried further, so this compact table is cheap to keep for several uses.
+    dropped; the rest are cut at the first ``|`` and spaces become underscores.
     """
-    found = F.regexp_extract_all(F.col("body"), F.lit(LINK_PATTERN), 1)
+    found = F.regexp_extract_all(body, F.lit(LINK_PATTERN), 1)
     kept = F.filter(found, lambda x: ~(x.startswith("file:") | F.contains(x, F.lit("category:"))))
-    norm = F.transform(kept, lambda x: F.translate(F.substring_index(x, "|", 1), " ", "_"))
-    return pages.select(key, "pos", F.col("title").alias("src"), norm.alias("links"))
+    return F.transform(kept, lambda x: F.translate(F.substring_index(x, "|", 1), " ", "_"))
+
+
+def page_link_lists(pages: DataFrame, key: str = "file_id") -> DataFrame:
+    """Each page's title and its link targets: ``(key, pos, src, links)``.
+
+    Bodies are not carried further, so this compact table is cheap to keep for several uses.
+    """
+    return pages.select(key, "pos", F.col("title").alias("src"), link_targets(F.col("body")).alias("links"))
 
 
 def explode_links(lists: DataFrame, key: str = "file_id") -> DataFrame:

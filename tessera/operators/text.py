@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
+from tessera.functions.stems import english_stem
 
 START_MARKERS = ("*** START OF", "***START OF")
 STOP_MARKERS = ("*** END OF", "***END OF", "End of the Project")
@@ -199,3 +200,18 @@ def top_words(counts: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy("book_id").orderBy(F.col("n").desc(), F.col("word"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n).select("book_id", "rank", "word", "n"))
+
+
+def stem_counts(books: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(book_id, stem, n)``: how often the words of each English stem occur in a book.
+
+    Words are plain tokens in lower case. Stop words are stemmed as well, and every word that shares
+    a stem with one of them is left out. Words are counted before they are stemmed.
+    """
+    def words(text: str) -> Column:
+        return F.explode(F.transform(tx.plain_tokens(F.col(text)), F.lower)).alias("word")
+
+    stops = stop_words.select(words("word")).distinct().select(english_stem(F.col("word")).alias("stem")).distinct()
+    counts = books.select("book_id", words("text")).groupBy("book_id", "word").agg(F.count("*").alias("n"))
+    return (counts.select("book_id", english_stem(F.col("word")).alias("stem"), "n").join(stops, "stem", "left_anti")
+            .groupBy("book_id", "stem").agg(F.sum("n").alias("n")))

@@ -455,3 +455,15 @@ SELECT book_id, tf.bucket, tf, df,
             ELSE 0.0 END AS weight
 FROM tf JOIN d ON tf.bucket = d.bucket
 """
+
+
+def book_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per book and English stem, without stop words: ``walks`` and ``walking`` count together."""
+    return ops.stem_counts(books(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+
+
+def write_stem_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the tables ``books`` (stems per book) and ``corpus`` (stems of all books) under ``out_dir``."""
+    write_table(book_stem_counts(spark, data_dir), f"{out_dir}/books")
+    saved = spark.read.parquet(f"{out_dir}/books")
+    write_table(saved.groupBy("stem").agg(F.sum("n").alias("n")), f"{out_dir}/corpus")

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph
+from tessera.operators import graph, redirects
 from tessera.session import materialize, state_dir
 from tessera.sources.files import read_tagged_records
 from tessera.sources.sinks import write_table
@@ -274,3 +274,27 @@ WIKI_DANGLING_LINKS_SQL = f"""
 WITH l AS ({LINKS_SQL}), n AS ({NODES_SQL})
 SELECT dst, count(*) AS n_links, count(DISTINCT src) AS n_sources FROM l
 WHERE dst NOT IN (SELECT title FROM n) GROUP BY dst"""
+
+
+def wiki_redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page to which each redirect finally leads, and the links that the graph loses with it."""
+    return redirects.redirect_targets(records(spark, data_dir))
+
+
+WIKI_REDIRECT_TARGETS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT file_id, pos, contains(xml, '<redirect') AS redirect, regexp_matches(xml, '(?s)<text[^>]*>(.*?)</text>') AS has_body,
+         replace(regexp_extract(xml, '(?s)<title>(.*?)</title>', 1), ' ', '_') AS title,
+         list_transform(list_filter(regexp_extract_all(regexp_extract(xml, '(?s)<text[^>]*>(.*?)</text>', 1),
+                                                       '\\[\\[([^\\[\\]]*)\\]\\]', 1),
+                                    lambda x: NOT (starts_with(x, 'file:') OR contains(x, 'category:'))),
+                        lambda x: replace(split_part(x, '|', 1), ' ', '_')) AS links
+  FROM ({RECORDS_SQL})),
+p AS (SELECT DISTINCT title FROM r WHERE NOT redirect AND has_body AND title <> ''),
+d AS (SELECT title, links[1] AS target FROM r WHERE redirect AND title <> '' AND title NOT IN (SELECT title FROM p)
+      QUALIFY row_number() OVER (PARTITION BY title ORDER BY file_id, pos) = 1),
+w AS (SELECT title, target AS dst, 1 AS hops FROM d
+      UNION ALL SELECT w.title, d.target, hops + 1 FROM w JOIN d ON w.dst = d.title WHERE hops <= (SELECT count(*) FROM d)),
+l AS (SELECT unnest(links) AS dst FROM r WHERE NOT redirect)
+SELECT d.title, d.target, e.dst AS page, CAST(e.hops AS INTEGER) AS hops, (SELECT count(*) FROM l WHERE dst = d.title) AS n_links
+FROM d LEFT JOIN (SELECT * FROM w WHERE dst IN (SELECT title FROM p)) e ON d.title = e.title"""
