@@ -122,3 +122,22 @@ def test_grids_follow_their_table(spark, sf_dir, tmp_path):
     assert len(first) == len(second) == 4
     assert sum(r.n_valid for r in second) > 1.5 * sum(r.n_valid for r in first)
     assert all(r.cost > 0 for r in second)
+
+
+@pytest.fixture
+def small_driver(spark, tmp_path):
+    """Made-up ratings of 20,000 movies: 40 centres take 6.4 MB, and the driver may receive 1 MB."""
+    rated = spark.range(60 * 300).selectExpr("id % 60 as user_id", "(id * 7919) % 20000 as movie_id", "1.0D + id % 5 as rating",
+                                             "id as ts", "id as seq")
+    rated.write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "1m")
+    yield str(tmp_path)
+    conf.set("spark.driver.maxResultSize", before)
+
+
+def test_user_grid_sends_no_centres_to_the_driver(spark, small_driver):
+    grid = plans.user_kmeans_cv_grid(spark, small_driver, ks=[30, 40], n_folds=2, starts=1).collect()
+    assert sorted((row.fold, row.k, row.n_train, row.n_valid) for row in grid) == [
+        (fold, k, grid[0].n_train, grid[0].n_valid) for fold in (0, 1) for k in (30, 40)]
