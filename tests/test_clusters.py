@@ -141,3 +141,9 @@ def test_user_grid_sends_no_centres_to_the_driver(spark, small_driver):
     grid = plans.user_kmeans_cv_grid(spark, small_driver, ks=[30, 40], n_folds=2, starts=1).collect()
     assert sorted((row.fold, row.k, row.n_train, row.n_valid) for row in grid) == [
         (fold, k, grid[0].n_train, grid[0].n_valid) for fold in (0, 1) for k in (30, 40)]
+
+
+def test_user_model_sends_no_centres_to_the_driver(spark, small_driver):
+    model = plans.user_kmeans_model(spark, small_driver, k=40, starts=1).collect()
+    assert len(model) == 60
+    assert len({row.cluster_id for row in model}) > 20
