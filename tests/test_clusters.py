@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans, ratings as rops
+from tessera.operators.converging import cluster_rows
 from tessera.plans import clusters as plans
 from tessera.session import state_dir
 
@@ -147,3 +148,20 @@ def test_user_model_sends_no_centres_to_the_driver(spark, small_driver):
     model = plans.user_kmeans_model(spark, small_driver, k=40, starts=1).collect()
     assert len(model) == 60
     assert len({row.cluster_id for row in model}) > 20
+
+
+def test_converged_clusters_have_the_nearest_means(spark):
+    some = np.random.default_rng(3)
+    points = np.repeat(some.normal(size=(60, 12)) + 8 * some.integers(0, 2, (60, 12)), 2, axis=0)
+    vectors = spark.createDataFrame([(at, list(range(12)), point.tolist()) for at, point in enumerate(points)],
+                                    "id long, dims array<int>, values array<double>")
+    found = cluster_rows(vectors, 12, [4, 500], 100).toPandas()
+    assert len(found) == 240
+    for model, most in ((0, 4), (1, 60)):
+        clusters = found[found["model"] == model].set_index("id")["cluster_id"].sort_index().to_numpy()
+        names = np.unique(clusters)
+        assert 1 < len(names) <= most
+        means = np.stack([points[clusters == name].mean(0) for name in names])
+        distances = ((points[:, None] - means) ** 2).sum(2)
+        assert (distances[range(120), np.searchsorted(names, clusters)] <= distances.min(1) + 1e-9).all()
+    assert cluster_rows(vectors.limit(0), 12, [4], 100).count() == 0
