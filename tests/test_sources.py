@@ -115,6 +115,9 @@ def test_rating_log_keeps_the_line_order(spark, split_bytes):
     assert [row.line for row in log.where("rejected").orderBy("seq").collect()] == lines[-3:]
     current = clean_ratings(log.where("not rejected")).collect()
     assert {row.user_id: row.ts for row in current} == {0: 1057, 1: 1058, 2: 1059}
+    assert dict(log.dtypes)["seq"] == "bigint"
+    plan = clean_ratings(log.where("not rejected"))._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_pairs_round_trip_sorted(spark):
