@@ -53,3 +53,22 @@ def test_odd_rows(make_docs, library):
     assert got == [(1, [end], ""), (2, [end], ""), (3, words, "two  words"), (3, words, "two  words"),
                    (None, library.encode("é", add_eos=True), "é")]
     assert encode(docs.limit(0), model).count() == 0
+
+
+def test_repeated_words_are_merged_once(monkeypatch):
+    merged, merge = [], PieceEncoder.merge_words
+
+    def count_symbols(self, symbols, words):
+        merged.append(len(symbols))
+        return merge(self, symbols, words)
+    monkeypatch.setattr(PieceEncoder, "merge_words", count_symbols)
+    texts = [" ".join(["the same words"] * 500), "words the same"]
+    encoder = PieceEncoder(read_model())
+    ids, lengths = encoder.encode(texts)
+    assert sum(merged) == len("▁the▁same▁words")
+    assert encoder.library.decode(np.split(ids, [lengths[0]])[1].tolist()) == texts[1]
+
+
+def test_decodes_null_and_empty_ids(spark):
+    encoded = spark.createDataFrame([(1, None), (2, []), (3, [2])], "doc_id long, ids array<int>").coalesce(1)
+    assert sorted(map(tuple, decode(encoded, read_model()).collect())) == [(1, None, ""), (2, [], ""), (3, [2], "")]
