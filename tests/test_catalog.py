@@ -24,6 +24,11 @@ def test_matches_sql(spark, sf_dir, compare, name, query, sql):
     compare(query(spark, sf_dir), sql, rel=1e-7)
 
 
+def test_scaling_profiles_each_text_once(spark, sf_dir):
+    """The table that is scaled was saved before its minima and maxima were taken, so no text is read again."""
+    assert plans.catalog_min_max(spark, sf_dir).inputFiles() == []
+
+
 def test_min_norm_worked_case():
     w, b = linear.min_norm_fit(np.array([[1.0, 0, 0], [0, 2.0, 0]]), np.array([10.0, 0.0]))
     assert w == pytest.approx([2, -4, 0])
