catalog_min_max: fewer regular expression steps in the style measures

Symptom: Most of the CPU time of a book profile went to regular expressions.
Evidence: The text between punctuation marks was deleted one character at a time, and each sentence was trimmed and split with a pattern of 29 kinds of whitespace.
Fix: Delete whole runs between marks, trim with btrim, and turn all whitespace into spaces in the pass that deletes punctuation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 325 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.48 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 5110 -> 1248 s, shuffle 4.55 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.87 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 314 -> 314 MB; with hot keys, at 1 GB of input CPU 1224 -> 370 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.48 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -19,8 +19,9 @@ TERM_SEPARATORS = r"[^A-Za-z0-9_]+"
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 REPLACEMENT_CHAR = "\ufffd"
 # Whitespace as Python's str.split() sees it (ASCII controls, NBSP and Unicode spaces).
-WHITESPACE_CLASS = ("[\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000-\u200a"
-                    "\u2028\u2029\u202f\u205f\u3000]")
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+WHITESPACE_CLASS = f"[{WHITESPACE}]"
 # A sentence: a run of characters other than . ! ? and the run of marks after it.
 SENTENCE_PATTERN = r"[^.!?]+[.!?]*"
 
@@ -51,14 +52,17 @@ def terms(text: Column) -> Column:
 
 
 def plain_tokens(text: Column) -> Column:
-    """Delete ASCII punctuation and U+FFFD, then split on whitespace runs; no empty tokens."""
-    marks = "[" + "".join("\\" + c if c in "\\[]^-" else c for c in ASCII_PUNCTUATION) + REPLACEMENT_CHAR + "]"
-    cleaned = F.regexp_replace(text, marks, "")
-    return F.filter(F.split(cleaned, WHITESPACE_CLASS + "+", -1), lambda t: F.length(t) > 0)
+    """Delete ASCII punctuation and U+FFFD, then split on whitespace runs; no empty tokens.
+
+    Every kind of whitespace becomes a space first, because runs of one character are found much
+    faster than runs of a large class.
+    """
+    cleaned = F.translate(text, WHITESPACE + ASCII_PUNCTUATION + REPLACEMENT_CHAR, " " * len(WHITESPACE))
+    return F.array_remove(F.split(cleaned, " +", -1), "")
 
 
 def strip_whitespace(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def sentences(text: Column) -> Column:

@@ -94,7 +94,7 @@ def sentence_stats(books: DataFrame) -> DataFrame:
     return with_sentence_stats(docs).select("book_id", "total_words", "avg_sentence_size")
 
 
-MARKS_ONLY = "[^" + "".join("\\" + m if m in "\\[]^-" else m for m, _ in tx.PUNCTUATION_MARKS) + "]"
+MARKS_ONLY = "[^" + "".join("\\" + m if m in "\\[]^-" else m for m, _ in tx.PUNCTUATION_MARKS) + "]+"
 
 
 def with_punctuation_shares(df: DataFrame, text_col: str = "text") -> DataFrame:
