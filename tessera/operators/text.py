book_stem_counts: stem each different word of a book, not every token

Symptom: Stemming took most of the query's time, though words are counted first.
Evidence: The plan had the anti join with the stop words below the count, so its key, the stem, was computed for every token and again after the count.
Fix: Remove the stop words by a left join, which stays above the count, and lower-case words outside the array function.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1694 -> 618 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 138 -> 46 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8170 -> 2625 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 230 -> 76 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 1447 -> 589 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 117 -> 44 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -206,12 +206,14 @@ def stem_counts(books: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(book_id, stem, n)``: how often the words of each English stem occur in a book.
 
     Words are plain tokens in lower case. Stop words are stemmed as well, and every word that shares
-    a stem with one of them is left out. Words are counted before they are stemmed.
+    a stem with one of them is left out. Words are counted before they are stemmed. Stop words leave
+    by a left join, because an anti join would be moved in front of the count and stem every token.
     """
-    def words(text: str) -> Column:
-        return F.explode(F.transform(tx.plain_tokens(F.col(text)), F.lower)).alias("word")
+    def words(table: DataFrame, text: str) -> DataFrame:
+        return table.withColumn("word", F.explode(tx.plain_tokens(F.col(text)))).withColumn("word", F.lower("word"))
 
-    stops = stop_words.select(words("word")).distinct().select(english_stem(F.col("word")).alias("stem")).distinct()
-    counts = books.select("book_id", words("text")).groupBy("book_id", "word").agg(F.count("*").alias("n"))
-    return (counts.select("book_id", english_stem(F.col("word")).alias("stem"), "n").join(stops, "stem", "left_anti")
+    stops = words(stop_words, "word").select("word").distinct().select(english_stem(F.col("word")).alias("stem")).distinct()
+    counts = words(books, "text").groupBy("book_id", "word").agg(F.count("*").alias("n"))
+    return (counts.select("book_id", english_stem(F.col("word")).alias("stem"), "n")
+            .join(stops.withColumn("stop", F.lit(True)), "stem", "left").where("stop is null")
             .groupBy("book_id", "stem").agg(F.sum("n").alias("n")))

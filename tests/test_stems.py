@@ -35,6 +35,12 @@ def test_stem_counts(spark):
     assert found == {(1, "walk"): 2, (1, "sky"): 2, (2, "walk"): 1, (5, "walk"): 1}
 
 
+def test_words_are_counted_before_stop_words_leave(spark, sf_dir):
+    """The plan reads from the result down: a join below the count would stem every token instead of every different word."""
+    plan = books.book_stem_counts(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
+
+
 def test_written_tables_agree(spark, sf_dir, tmp_path):
     books.write_stem_counts(spark, sf_dir, str(tmp_path))
     per_book, corpus = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("books", "corpus"))
